@@ -31,11 +31,11 @@ def output_dir(df_or_spark, job: str, target_dir: str | None) -> str:
 # jobs.  Each is a CTE body over the raw view of the same table name.
 DISTINCT_APPLICATIONS_SQL = """
     SELECT application_id, customer_id, applied_at, channel,
-           CASE WHEN isnan(income) THEN NULL ELSE income END AS income,
-           CASE WHEN isnan(dti) THEN NULL ELSE dti END AS dti,
-           CASE WHEN isnan(bureau_score) THEN NULL ELSE bureau_score END AS bureau_score,
-           CASE WHEN isnan(tenure) THEN NULL ELSE tenure END AS tenure,
-           CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount,
+           CASE WHEN lower(CAST(income AS VARCHAR)) LIKE '%nan' THEN NULL ELSE income END AS income,
+           CASE WHEN lower(CAST(dti AS VARCHAR)) LIKE '%nan' THEN NULL ELSE dti END AS dti,
+           CASE WHEN lower(CAST(bureau_score AS VARCHAR)) LIKE '%nan' THEN NULL ELSE bureau_score END AS bureau_score,
+           CASE WHEN lower(CAST(tenure AS VARCHAR)) LIKE '%nan' THEN NULL ELSE tenure END AS tenure,
+           CASE WHEN lower(CAST(amount AS VARCHAR)) LIKE '%nan' THEN NULL ELSE amount END AS amount,
            defaulted
     FROM (SELECT DISTINCT * FROM applications)
 """
