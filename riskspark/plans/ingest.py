@@ -185,3 +185,21 @@ FROM ({CURRENT_SERIES_SQL})
 
 def as_date(text: str) -> _dt.date:
     return _dt.date.fromisoformat(text)
+
+
+# ------------------------------------------------------------ workbooks
+
+WORKBOOK_SERIES_SCHEMA = "series_id bigint, region_code string, indicator string, period bigint, value double"
+
+
+def workbook_series_ingest(spark: SparkSession, workbook_dir: str, target_dir: str | None = None) -> DataFrame:
+    """One typed table of yearly series values from a folder of workbooks
+    (first sheet, header row).  Rows without a series or a period are
+    dropped; the workbook each row came from is kept."""
+    from pyspark.sql.types import StructType
+
+    from riskspark.sources.workbooks import read_workbooks
+
+    rows = read_workbooks(spark, workbook_dir, StructType.fromDDL(WORKBOOK_SERIES_SCHEMA))
+    clean = rows.filter(F.col("series_id").isNotNull() & F.col("period").isNotNull())
+    return write_table(clean, output_dir(spark, "workbook_series_ingest", target_dir))
