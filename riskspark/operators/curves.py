@@ -59,16 +59,24 @@ def _sse(x, y, b):
     return float(r @ r)
 
 
+_GRID_B1 = np.linspace(-60.0, 60.0, 61)
+_GRID_B2 = np.linspace(-1.0, 2.0, 31)
+
+
 def _start(x: np.ndarray, y: np.ndarray) -> list[tuple[float, float]]:
     """Starting points: a linear fit of ln(1/y - 1) on x where 0 < y < 1,
-    then a few fixed growth and decline shapes."""
+    and the best point of a coarse (b1, b2) grid, evaluated at once."""
     starts = []
     inside = (y > 0) & (y < 1)
     if inside.sum() >= 2 and np.ptp(x[inside]) > 0:
         slope, icpt = np.polyfit(x[inside], np.log(1.0 / y[inside] - 1.0), 1)
         if slope != 0 and np.isfinite(slope) and np.isfinite(icpt):
             starts.append((float(slope), float(-icpt / slope)))
-    starts += [(-5.0, 0.5), (5.0, 0.5), (-1.0, 0.5), (-20.0, 0.5), (-5.0, 0.0), (-5.0, 1.0)]
+    b1, b2 = np.meshgrid(_GRID_B1, _GRID_B2, indexing="ij")
+    z = np.clip(b1[..., None] * (x[None, None, :] - b2[..., None]), -700.0, 700.0)
+    sse = ((y - 1.0 / (1.0 + np.exp(z))) ** 2).sum(axis=-1)
+    i, j = np.unravel_index(np.argmin(sse), sse.shape)
+    starts.append((float(_GRID_B1[i]), float(_GRID_B2[j])))
     return starts
 
 
