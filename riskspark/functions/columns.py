@@ -136,7 +136,7 @@ def logistic_score(terms: dict[str, float], intercept: float = 0.0) -> Column:
 
 def formula_pd(bureau_score: str | Column = "bureau_score", dti: str | Column = "dti",
                income: str | Column = "income") -> Column:
-    """Reference default probability: sigmoid of
+    """Formula default probability: sigmoid of
     0.007 (680 - bureau_score) + 3.5 dti - 0.0001 income."""
     b, d, i = col(bureau_score), col(dti), col(income)
     z = F.lit(0.007) * (F.lit(680.0) - b) + F.lit(3.5) * d - F.lit(0.0001) * i

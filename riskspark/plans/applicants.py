@@ -83,7 +83,7 @@ _PD_SQL = ("1.0 / (1.0 + exp(-(0.007 * (680.0 - bureau_score) + 3.5 * dti - 0.00
 
 
 def formula_pd(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reference PD of every application from the fixed logistic formula."""
+    """Formula PD of every application from the fixed logistic formula."""
     apps = distinct_applications(spark, source_dir)
     return apps.select("application_id", formula_pd_col().alias("pd"))
 

@@ -27,7 +27,7 @@ def output_dir(df_or_spark, job: str, target_dir: str | None) -> str:
     return target_dir.rstrip("/") if target_dir else run_dir(spark, job)
 
 
-# DuckDB text of the shared cleaning steps, used by the reference SQL of the
+# DuckDB text of the shared cleaning steps, used by the DuckDB SQL of the
 # jobs.  Each is a CTE body over the raw view of the same table name.
 DISTINCT_APPLICATIONS_SQL = """
     SELECT application_id, customer_id, applied_at, channel,

@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("base", [SF, ODD], ids=["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, base, job, sql):
+def test_matches_duckdb_sql(spark, base, job, sql):
     assert_matches(job(spark, base), base, sql)
 
 

@@ -5,7 +5,7 @@ from tests.conftest import SF
 
 
 def test_table_query_and_distribution(spark):
-    # the reference's four-loan example book
+    # a four-loan example book
     loans = table(spark, [(1, "2025-01-15", 101, 50000.0), (2, "2025-01-20", 102, 30000.0),
                           (3, "2025-02-10", 103, 45000.0), (4, "2025-02-25", 104, 60000.0)],
                   "loan_id long, opened_on string, customer_id long, principal double")

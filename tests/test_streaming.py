@@ -14,7 +14,7 @@ def _work(tmp_path):
 
 
 @pytest.mark.parametrize("base", [SF, ODD], ids=["sf0.01", "odd"])
-def test_stream_results_match_reference_sql(spark, base, tmp_path):
+def test_stream_results_match_duckdb_sql(spark, base, tmp_path):
     assert_matches(S.repayments_stream_upsert(spark, base, work_dir=_work(tmp_path)), base,
                    S.REPAYMENTS_STREAM_UPSERT_SQL)
     assert_matches(S.vintage_streaming(spark, base, work_dir=_work(tmp_path)), base, VINTAGE_REPORT_SQL)
