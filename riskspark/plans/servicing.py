@@ -45,10 +45,21 @@ def vintage(loans: DataFrame, payments: DataFrame, by: list[str] | None = None,
     missing from ``loans`` are ignored.  With ``approx_rsd`` the loan count
     is a HyperLogLog++ estimate, exact below 100 loans per group.
     """
-    by = list(by or [])
-    per_month = payments.groupBy("loan_id", month_index("paid_on").alias("_paid_m")).agg(
+    return vintage_from_monthly(loans, monthly_payments(payments, late_days), by, approx_rsd)
+
+
+def monthly_payments(payments: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
+    """(loan_id, _paid_m, _late): late payments per loan and payment month
+    (12 x year + month).  Counts add up, so partial tables can be summed."""
+    return payments.groupBy("loan_id", month_index("paid_on").alias("_paid_m")).agg(
         F.count_if(F.col("days_late") > late_days).alias("_late")
     )
+
+
+def vintage_from_monthly(loans: DataFrame, per_month: DataFrame, by: list[str] | None = None,
+                         approx_rsd: float | None = None) -> DataFrame:
+    """The vintage report from per-(loan, payment month) late counts."""
+    by = list(by or [])
     book = loans.select("loan_id", "opened_on", *by)
     joined = book.join(per_month, "loan_id", "left").select(
         "loan_id",

@@ -2,7 +2,13 @@
 tables, with the servicing and drift reports refreshed after every
 micro-batch.  Each function runs its query over everything available and
 returns the final table; rerunning with the same ``work_dir`` resumes from
-the checkpoint and reads only new files."""
+the checkpoint and reads only new files.
+
+Derived tables are kept per key bucket like the state: a batch rewrites
+only the buckets it touched.  Reports that aggregate over all payments or
+scores are kept as per-bucket partial sums (late counts per loan and month,
+score counts per model and month), which add up exactly across buckets.
+"""
 
 from __future__ import annotations
 
@@ -11,19 +17,20 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.functions.columns import utc_month_label
+from riskspark.functions.columns import month_index, utc_month_label
 from riskspark.plans.common import CURRENT_PAYMENTS_SQL, LATEST_SCORES_SQL, output_dir
 from riskspark.plans.ingest import validate_payments
-from riskspark.plans.servicing import delinquency_status, vintage
+from riskspark.plans.servicing import LATE_DAYS, delinquency_status, vintage_from_monthly
 from riskspark.sources.schemas import REPAYMENTS, SCORE_LOG
 from riskspark.sources.tables import read_table, table_path
-from riskspark.streaming.upsert import LatestVersionState, run_latest_version_stream, stream_source
+from riskspark.streaming.upsert import BUCKET, BucketedLatestState, overwrite_buckets, run_latest_version_stream, \
+    stream_source
 
 HIGH_RISK_PD = 0.20
 
 
-def _payments_state(spark: SparkSession, work_dir: str) -> LatestVersionState:
-    return LatestVersionState(spark, f"{work_dir}/payments", ["payment_id"], ["loaded_at"], REPAYMENTS)
+def _payments_state(spark: SparkSession, work_dir: str, buckets: int) -> BucketedLatestState:
+    return BucketedLatestState(spark, f"{work_dir}/payments", ["payment_id"], ["loaded_at"], REPAYMENTS, buckets)
 
 
 def _run(spark, source, state, on_state, max_files_per_trigger):
@@ -34,26 +41,31 @@ def _run(spark, source, state, on_state, max_files_per_trigger):
 
 
 def repayments_stream_upsert(spark: SparkSession, source_dir: str, work_dir: str | None = None,
-                             source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                             source: str | None = None, max_files_per_trigger: int | None = None,
+                             buckets: int = 64) -> DataFrame:
     """Clean current repayments kept up to date from a stream of deliveries.
 
-    The state holds the latest version of every payment, valid or not; after
-    each batch the valid ones are published and invalid latest versions go
-    to quarantine with a reason, so a payment whose latest version is bad is
-    absent from the table."""
+    The state holds the latest version of every payment, valid or not; each
+    batch re-checks the touched buckets against the loan book, so a payment
+    whose latest version is invalid is quarantined (with a reason) and absent
+    from the table."""
     work = output_dir(spark, "repayments_stream_upsert", work_dir)
     loans = read_table(spark, source_dir, "loan_accounts")
-    state = _payments_state(spark, work)
+    state = _payments_state(spark, work, buckets)
+
+    def refresh(staged: DataFrame, batch_id: int) -> None:
+        checked = validate_payments(staged.drop(BUCKET), loans).withColumn(BUCKET, state.bucket())
+        overwrite_buckets(checked, state.table_path("checked"))
+
+    _run(spark, source or table_path(source_dir, "repayments"), state, refresh, max_files_per_trigger)
+    checked = spark.read.parquet(state.table_path("checked"))
+    return checked.filter(F.col("reason").isNull()).select(*REPAYMENTS.fieldNames())
 
-    def publish(current: DataFrame, batch_id: int) -> None:
-        checked = validate_payments(current, loans)
-        checked.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
-            state.output_path("table", batch_id))
-        checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-            state.output_path("quarantine", batch_id))
 
-    _run(spark, source or table_path(source_dir, "repayments"), state, publish, max_files_per_trigger)
-    return state.read_output("table")
+def stream_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Payments whose latest version failed the checks, with the reason."""
+    checked = spark.read.parquet(f"{work_dir.rstrip('/')}/payments/checked")
+    return checked.filter(F.col("reason").isNotNull()).select(*REPAYMENTS.fieldNames(), "reason")
 
 
 REPAYMENTS_STREAM_UPSERT_SQL = f"""
@@ -65,41 +77,57 @@ WHERE cp.loan_id IN (SELECT loan_id FROM loan_accounts)
 
 
 def vintage_streaming(spark: SparkSession, source_dir: str, work_dir: str | None = None,
-                      source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The vintage report refreshed after every batch of repayment deliveries;
-    corrections move a payment to its new group because the report is
-    recomputed from the current version of every payment."""
+                      source: str | None = None, max_files_per_trigger: int | None = None,
+                      buckets: int = 64) -> DataFrame:
+    """The vintage report refreshed after every batch of repayment deliveries.
+
+    Each touched bucket's late counts per (loan, payment month) are rebuilt
+    from the current versions, so a correction leaves its old group; the
+    report is re-aggregated from these partial counts, whose size follows
+    loans x months rather than payments."""
     work = output_dir(spark, "vintage_streaming", work_dir)
     loans = read_table(spark, source_dir, "loan_accounts")
-    state = _payments_state(spark, work)
+    state = _payments_state(spark, work, buckets)
+
+    def report() -> DataFrame:
+        partial = spark.read.parquet(state.table_path("monthly"))
+        per_month = partial.groupBy("loan_id", "_paid_m").agg(F.sum("_late").alias("_late"))
+        return vintage_from_monthly(loans, per_month).select("cohort", "age", "loans", "late", "rate_pct")
 
-    def refresh(current: DataFrame, batch_id: int) -> None:
-        report = vintage(loans, current).select("cohort", "age", "loans", "late", "rate_pct")
-        report.write.mode("overwrite").parquet(state.output_path("report", batch_id))
+    def refresh(staged: DataFrame, batch_id: int) -> None:
+        monthly = staged.groupBy(BUCKET, "loan_id", month_index("paid_on").alias("_paid_m")).agg(
+            F.count_if(F.col("days_late") > LATE_DAYS).alias("_late"))
+        overwrite_buckets(monthly, state.table_path("monthly"))
+        report().write.mode("overwrite").parquet(state.table_path("report"))
 
     _run(spark, source or table_path(source_dir, "repayments"), state, refresh, max_files_per_trigger)
-    return state.read_output("report").orderBy("cohort", "age")
+    return spark.read.parquet(state.table_path("report")).orderBy("cohort", "age")
 
 
 def payment_status_stream(spark: SparkSession, source_dir: str, since: str = "2026-03-01",
                           min_principal: float = 10000.0, work_dir: str | None = None,
-                          source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                          source: str | None = None, max_files_per_trigger: int | None = None,
+                          buckets: int = 64) -> DataFrame:
     """Delinquency status of the current version of every recent payment on a
-    large enough loan, kept up to date from the repayment stream."""
+    large enough loan, kept up to date from the repayment stream.  Every
+    current payment keeps a row with an ``in_report`` flag, so a correction
+    that moves a payment out of the report clears it too."""
     work = output_dir(spark, "payment_status_stream", work_dir)
     since_d = _dt.date.fromisoformat(since)
     big = read_table(spark, source_dir, "loan_accounts").filter(
         F.col("principal") > F.lit(float(min_principal))).select("loan_id", "principal")
-    state = _payments_state(spark, work)
+    state = _payments_state(spark, work, buckets)
 
-    def refresh(current: DataFrame, batch_id: int) -> None:
-        recent = current.filter(F.col("paid_on") >= F.lit(since_d)).join(big, "loan_id", "inner")
-        recent.select("payment_id", "loan_id", "principal", "paid_on", "days_late",
-                      delinquency_status().alias("status")).write.mode("overwrite").parquet(
-            state.output_path("status", batch_id))
+    def refresh(staged: DataFrame, batch_id: int) -> None:
+        flagged = staged.join(big, "loan_id", "left").select(
+            BUCKET, "payment_id", "loan_id", "principal", "paid_on", "days_late",
+            delinquency_status().alias("status"),
+            (F.col("principal").isNotNull() & (F.col("paid_on") >= F.lit(since_d))).alias("in_report"))
+        overwrite_buckets(flagged, state.table_path("status"))
 
     _run(spark, source or table_path(source_dir, "repayments"), state, refresh, max_files_per_trigger)
-    return state.read_output("status")
+    status = spark.read.parquet(state.table_path("status"))
+    return status.filter("in_report").select("payment_id", "loan_id", "principal", "paid_on", "days_late", "status")
 
 
 PAYMENT_STATUS_STREAM_SQL = f"""
@@ -113,34 +141,47 @@ WHERE p.paid_on >= DATE '2026-03-01' AND l.principal > 10000
 """
 
 
-def drift_summary(latest: DataFrame, high: float = HIGH_RISK_PD) -> DataFrame:
-    """Per model and month of scoring: rows, failed scorings, mean PD and the
-    share of PDs above ``high``."""
+def drift_partials(latest: DataFrame, by: list[str], high: float = HIGH_RISK_PD) -> DataFrame:
+    """Summable score counts per (by..., model, scoring month)."""
     scored = latest.withColumn("month", utc_month_label("scored_at"))
-    agg = scored.groupBy("model_name", "month").agg(
+    return scored.groupBy(*by, "model_name", "month").agg(
         F.count(F.lit(1)).alias("scored"),
         F.count_if(F.col("pd").isNull()).alias("null_pd"),
-        F.avg("pd").alias("mean_pd"),
+        F.sum("pd").alias("_sum_pd"),
         F.count(F.col("pd")).alias("_n"),
         F.count_if(F.col("pd") > F.lit(high)).alias("_high"),
     )
-    return agg.select("model_name", "month", "scored", "null_pd", "mean_pd",
-                      F.when(F.col("_n") > 0, F.col("_high") / F.col("_n")).alias("high_share"))
+
+
+def drift_summary(partials: DataFrame) -> DataFrame:
+    """Per model and month: rows, failed scorings, mean PD and the share of
+    PDs above the high-risk level, from partial counts."""
+    agg = partials.groupBy("model_name", "month").agg(
+        F.sum("scored").alias("scored"), F.sum("null_pd").alias("null_pd"),
+        F.sum("_sum_pd").alias("_sum_pd"), F.sum("_n").alias("_n"), F.sum("_high").alias("_high"))
+    return agg.select(
+        "model_name", "month", F.col("scored").cast("long"), F.col("null_pd").cast("long"),
+        F.when(F.col("_n") > 0, F.col("_sum_pd") / F.col("_n")).alias("mean_pd"),
+        F.when(F.col("_n") > 0, F.col("_high") / F.col("_n")).alias("high_share"))
 
 
 def score_drift_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None,
-                       source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                       source: str | None = None, max_files_per_trigger: int | None = None,
+                       buckets: int = 64) -> DataFrame:
     """Monthly per-model score counts, mean PD and high-risk share, kept up to
-    date from the score log stream; a re-score replaces the earlier score."""
+    date from the score log stream; a re-score replaces the earlier score and
+    moves the application to the month of its new score."""
     work = output_dir(spark, "score_drift_stream", work_dir)
-    state = LatestVersionState(spark, f"{work}/scores", ["application_id", "model_name"],
-                               ["scored_at", "score_id"], SCORE_LOG)
+    state = BucketedLatestState(spark, f"{work}/scores", ["application_id", "model_name"],
+                                ["scored_at", "score_id"], SCORE_LOG, buckets)
 
-    def refresh(current: DataFrame, batch_id: int) -> None:
-        drift_summary(current).write.mode("overwrite").parquet(state.output_path("drift", batch_id))
+    def refresh(staged: DataFrame, batch_id: int) -> None:
+        overwrite_buckets(drift_partials(staged, [BUCKET]), state.table_path("partials"))
+        drift_summary(spark.read.parquet(state.table_path("partials"))).write.mode("overwrite").parquet(
+            state.table_path("drift"))
 
     _run(spark, source or table_path(source_dir, "score_log"), state, refresh, max_files_per_trigger)
-    return state.read_output("drift")
+    return spark.read.parquet(state.table_path("drift"))
 
 
 SCORE_DRIFT_STREAM_SQL = f"""

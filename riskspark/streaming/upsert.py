@@ -1,17 +1,23 @@
-"""Keep the latest version of every key of a stream in a state table.
+"""Keep the latest version of every key of a stream in a bucketed state table.
 
 ``readStream`` delivers the rows; ``foreachBatch`` folds each micro-batch
-into the state: the batch is reduced to its latest version per key (exact
-copies collapse), keys untouched by the batch pass through an anti join,
-and touched keys are re-decided from their old and new versions.  The
-result is written as a new state version named by the batch id, and a
-one-row commit is appended to a small log afterwards.
-
-Restarts are exact: Structured Streaming replays an uncommitted batch with
-the same id and the same rows, the version for that id is rewritten from
-the same previous version, and readers always take the version of the
-highest committed batch id.  Since "latest version wins" does not depend on
-arrival order, the final state does not depend on batch boundaries either.
+into the state.  The state is a Parquet table partitioned by a hash bucket
+of the key, so a batch touches only the buckets of the keys it carries:
+
+1. the batch is reduced to its latest version per key (exact copies
+   collapse) and its buckets are listed (at most ``buckets`` values);
+2. the touched buckets of the state are read (partition pruning), merged
+   with the batch by "latest version wins", and written to a staging folder
+   for this batch, which is then recorded in a small log;
+3. the staged buckets replace the state's buckets with a dynamic partition
+   overwrite, and derived tables are refreshed from the staged rows in the
+   same way, bucket by bucket.
+
+Restarts are exact.  Structured Streaming replays an unfinished batch with
+the same id and rows; if its staging was recorded, the replay repeats only
+step 3 from the staged rows, so a bucket replaced half-way is completed
+rather than merged twice.  "Latest version wins" does not depend on arrival
+order, so the final tables do not depend on batch boundaries either.
 """
 
 from __future__ import annotations
@@ -20,10 +26,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from riskspark.operators.dedup import latest_by
 
+BUCKET = "key_bucket"
+
 
 def stream_source(spark: SparkSession, path: str, schema: StructType,
                   max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,81 +45,94 @@ def stream_source(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
-class LatestVersionState:
-    """State folder layout: ``versions/b<batch>`` tables and a ``commits`` log."""
+def overwrite_buckets(df: DataFrame, path: str) -> None:
+    """Replace the buckets present in ``df`` under ``path``, keep the others."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+
+
+class BucketedLatestState:
+    """Latest version per key, partitioned by ``pmod(xxhash64(keys), buckets)``."""
 
     def __init__(self, spark: SparkSession, work_dir: str, keys: Sequence[str], order: Sequence[str],
-                 schema: StructType):
+                 schema: StructType, buckets: int = 64):
         self.spark = spark
         self.work_dir = work_dir.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
         self.schema = schema
+        self.buckets = buckets
 
     @property
     def checkpoint_dir(self) -> str:
         return f"{self.work_dir}/checkpoint"
 
-    def _version_path(self, batch_id: int) -> str:
-        return f"{self.work_dir}/versions/b{batch_id:09d}"
+    @property
+    def state_path(self) -> str:
+        return f"{self.work_dir}/state"
+
+    def table_path(self, name: str) -> str:
+        return f"{self.work_dir}/{name}"
+
+    def bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def last_committed(self, before: int | None = None) -> int | None:
+    def _bucketed_schema(self) -> StructType:
+        return StructType([*self.schema.fields, StructField(BUCKET, IntegerType(), True)])
+
+    def _log(self, name: str) -> DataFrame | None:
         try:
-            log = self.spark.read.parquet(f"{self.work_dir}/commits")
-        except Exception:  # no commit yet
+            return self.spark.read.parquet(f"{self.work_dir}/{name}")
+        except Exception:  # the log is created by the first batch
             return None
-        if before is not None:
-            log = log.filter(F.col("batch_id") < before)
-        return log.agg(F.max("batch_id")).first()[0]
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The state as of the last committed batch (before ``before``)."""
-        last = self.last_committed(before)
-        if last is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(last))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Fold one micro-batch in and write its version; returns the new
-        state.  The version counts once ``commit`` has run."""
+
+    def _staged(self, batch_id: int) -> bool:
+        log = self._log("staged")
+        return log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def _record(self, name: str, batch_id: int) -> None:
+        self.spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("append").parquet(
+            f"{self.work_dir}/{name}")
+
+    def read(self) -> DataFrame:
+        """The whole state with its bucket column."""
+        if self._log("staged") is None:
+            return self.spark.createDataFrame([], self._bucketed_schema())
+        return self.spark.read.schema(self._bucketed_schema()).parquet(self.state_path)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        """Fold one micro-batch in; returns the merged rows of the touched
+        buckets (with ``key_bucket``), or None for an empty batch."""
         cols = [f.name for f in self.schema.fields]
-        new = latest_by(batch.select(*cols), self.keys, self.order)
-        old = self.read(before=batch_id)
-        touched = new.select(*self.keys).distinct()
-        kept = old.join(touched, self.keys, "left_anti")
-        redecided = latest_by(old.join(touched, self.keys, "left_semi").unionByName(new), self.keys, self.order)
-        path = self._version_path(batch_id)
-        kept.unionByName(redecided).select(*cols).write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(self.schema).parquet(path)
-
-    def commit(self, batch_id: int) -> None:
-        self.spark.createDataFrame([(batch_id, self._version_path(batch_id))], "batch_id long, path string") \
-            .coalesce(1).write.mode("append").parquet(f"{self.work_dir}/commits")
-
-    def output_path(self, name: str, batch_id: int) -> str:
-        """Folder of a derived table for one batch."""
-        return f"{self.work_dir}/{name}/b{batch_id:09d}"
-
-    def read_output(self, name: str) -> DataFrame:
-        """A derived table as of the last committed batch."""
-        last = self.last_committed()
-        if last is None:
-            raise ValueError("the stream has not committed any batch yet")
-        return self.spark.read.parquet(self.output_path(name, last))
-
-
-def run_latest_version_stream(stream: DataFrame, state: LatestVersionState,
+        stage = f"{self.work_dir}/staging/b{batch_id:09d}"
+        if not self._staged(batch_id):
+            new = latest_by(batch.select(*cols), self.keys, self.order).withColumn(BUCKET, self.bucket())
+            touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
+            if not touched:
+                return None
+            old = self.read().filter(F.col(BUCKET).isin(touched)).select(*cols)
+            merged = latest_by(old.unionByName(new.select(*cols)), self.keys, self.order)
+            merged.withColumn(BUCKET, self.bucket()).write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
+            self._record("staged", batch_id)
+        staged = self.spark.read.schema(self._bucketed_schema()).parquet(stage)
+        overwrite_buckets(staged, self.state_path)
+        return staged
+
+    def finish(self, batch_id: int) -> None:
+        self._record("done", batch_id)
+
+
+def run_latest_version_stream(stream: DataFrame, state: BucketedLatestState,
                               on_state: Callable[[DataFrame, int], None] | None = None,
                               available_now: bool = True):
-    """Start the stream; every micro-batch updates ``state`` and then calls
-    ``on_state(new_state, batch_id)`` to refresh derived tables.  With
+    """Start the stream; after every non-empty micro-batch, ``on_state`` gets
+    the merged rows of the touched buckets to refresh derived tables.  With
     ``available_now`` the query consumes what is there and stops."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        current = state.apply(batch, batch_id)
-        if on_state is not None:
-            on_state(current, batch_id)
-        state.commit(batch_id)
+        staged = state.apply(batch, batch_id)
+        if staged is not None and on_state is not None:
+            on_state(staged, batch_id)
+        state.finish(batch_id)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", state.checkpoint_dir)
     if available_now:
