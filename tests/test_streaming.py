@@ -48,3 +48,24 @@ def test_restart_resumes_without_loss_or_repeats(spark, tmp_path):
                                         max_files_per_trigger=5)
     assert_matches(upsert, ODD, S.REPAYMENTS_STREAM_UPSERT_SQL)
     assert upsert.groupBy("payment_id").count().filter("count > 1").count() == 0
+
+
+def test_replayed_batch_changes_nothing(spark, tmp_path):
+    from riskspark.sources.schemas import REPAYMENTS
+    from riskspark.streaming.upsert import BucketedLatestState
+
+    raw = spark.read.schema(REPAYMENTS).parquet(f"{ODD}/repayments.parquet")
+    first = raw.filter(F.year("loaded_at") < 2024)
+    rest = raw.filter(F.year("loaded_at") >= 2024)
+    state = BucketedLatestState(spark, str(tmp_path / "state"), ["payment_id"], ["loaded_at"], REPAYMENTS, buckets=8)
+    state.apply(first, 0)
+    state.finish(0)
+    state.apply(rest, 1)
+    # a restart replays batch 1 after its staging was recorded
+    state.apply(rest, 1)
+    state.finish(1)
+    got = state.read().drop("key_bucket")
+    from riskspark.sources.tables import current_payments
+    want = current_payments(raw)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
