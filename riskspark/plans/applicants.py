@@ -45,6 +45,16 @@ def out_of_time(apps: DataFrame, matured_only: bool = True) -> DataFrame:
     return base.filter((F.col("applied_at") >= utc_instant(DEV_END)) & (F.col("applied_at") < utc_instant(OOT_END)))
 
 
+def development_condition():
+    """Matured and received before 2025 (UTC), on raw application columns."""
+    return F.col("defaulted").isNotNull() & (F.col("applied_at") < utc_instant(DEV_END))
+
+
+def development_applications(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The development sample, filtered at the scan."""
+    return distinct_applications(spark, source_dir, where=development_condition())
+
+
 def split_development(apps: DataFrame, test_size: float = 0.3, seed: int = 42) -> DataFrame:
     """The development sample with a 'train' / 'test' ``split`` column."""
     return stratified_split_op(development(apps), "application_id", "defaulted", test_size, seed)
@@ -126,7 +136,7 @@ FROM n
 
 def stratified_split(spark: SparkSession, source_dir: str, test_size: float = 0.3, seed: int = 42) -> DataFrame:
     """Exact-size, class-preserving train/test split of the development sample."""
-    split = split_development(distinct_applications(spark, source_dir), test_size, seed)
+    split = split_development(development_applications(spark, source_dir), test_size, seed)
     return split.select("application_id", "defaulted", "split")
 
 
@@ -147,7 +157,7 @@ FROM ({CURRENT_SERIES_SQL})
 
 def undersample_negatives(spark: SparkSession, source_dir: str, ratio: int = 2, seed: int = 42) -> DataFrame:
     """Training rows rebalanced to ``ratio`` non-defaults per default."""
-    train = split_development(distinct_applications(spark, source_dir)).filter(F.col("split") == "train")
+    train = split_development(development_applications(spark, source_dir)).filter(F.col("split") == "train")
     kept = undersample(train, "application_id", "defaulted", ratio, seed)
     return kept.select("application_id", *FEATURES, "defaulted")
 
@@ -166,7 +176,7 @@ FROM (SELECT DISTINCT application_id FROM applications)
 
 
 def class_weights(spark: SparkSession, source_dir: str) -> DataFrame:
-    return class_weights_op(development(distinct_applications(spark, source_dir)), "defaulted")
+    return class_weights_op(development(development_applications(spark, source_dir)), "defaulted")
 
 
 CLASS_WEIGHTS_SQL = f"""

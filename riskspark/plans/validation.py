@@ -25,7 +25,7 @@ from riskspark.operators.metrics import (
 )
 from riskspark.operators.psi import psi, psi_status
 from riskspark.operators.quantiles import approx_quantiles, exact_quantiles
-from riskspark.plans.applicants import DEV_END, OOT_END, feature_values
+from riskspark.plans.applicants import DEV_END, OOT_END, development_applications, feature_values
 from riskspark.plans.common import DISTINCT_APPLICATIONS_SQL, LATEST_SCORES_SQL, output_dir, write_table
 from riskspark.sources.tables import distinct_applications, read_latest_scores
 
@@ -51,8 +51,11 @@ def _oot(df: DataFrame) -> DataFrame:
 
 
 def evaluation_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Scores of matured development applications."""
-    return _dev(scores_with_applications(spark, source_dir).filter(F.col("defaulted").isNotNull()))
+    """Scores of matured development applications (the sample is filtered
+    at the applications scan)."""
+    scores = read_latest_scores(spark, source_dir).select("application_id", "model_name", "pd")
+    apps = development_applications(spark, source_dir).select("application_id", "defaulted", "channel", "applied_at")
+    return scores.join(apps, "application_id", "inner")
 
 
 _SCORED_APPS_SQL = f"""

@@ -7,7 +7,7 @@ is written down once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.functions.columns import nan_to_null, trim_lower
@@ -36,8 +36,17 @@ def clean_applications(raw: DataFrame) -> DataFrame:
     return out.withColumns({f: nan_to_null(f) for f in FEATURES})
 
 
-def distinct_applications(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_applications(read_table(spark, base_dir, "applications"))
+def distinct_applications(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:
+    """Distinct applications, optionally only those matching ``where``.
+
+    Rows that share an application_id are identical copies, so filtering
+    before the deduplication keeps the same rows; the filter then reaches
+    the Parquet scan, where row groups outside an applied_at range are
+    skipped (the table is sorted by applied_at)."""
+    raw = read_table(spark, base_dir, "applications")
+    if where is not None:
+        raw = raw.filter(where)
+    return clean_applications(raw)
 
 
 def normalise_channel(df: DataFrame, name: str = "channel") -> DataFrame:
