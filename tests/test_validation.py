@@ -89,3 +89,27 @@ def test_psi_examples(spark):
     act2 = spark.createDataFrame([(0.0,)] * 10, "v double")
     assert math.isclose(psi(exp, act2, "v", buckets=2).first().psi, 4.604318, abs_tol=1e-6)
     assert psi(exp, exp, "v").first().psi == 0.0
+
+
+def test_exact_quantiles_both_paths_agree(spark, monkeypatch):
+    from fractions import Fraction
+
+    import numpy as np
+
+    from riskspark.operators import quantiles as Q
+
+    scores = V.latest_model_scores(spark, SF).filter("pd IS NOT NULL")
+    probs = [Fraction(i, 10) for i in range(11)]
+    fast = {(r.model_name, r.q): r.edge for r in Q.exact_quantiles(scores, "pd", ["model_name"], probs).collect()}
+    monkeypatch.setattr(Q, "SMALL_GROUP_ROWS", 0)
+    slow = {(r.model_name, r.q): r.edge for r in Q.exact_quantiles(scores, "pd", ["model_name"], probs).collect()}
+    assert fast.keys() == slow.keys()
+    for k in fast:
+        assert fast[k] == slow[k]
+    vals = {}
+    for r in scores.collect():
+        vals.setdefault(r.model_name, []).append(r.pd)
+    for (m, q), e in fast.items():
+        assert abs(e - float(np.quantile(np.array(vals[m]), q / 10))) <= 1e-12
+    whole = Q.exact_quantiles(scores, "pd", [], [Fraction(1, 2)]).first().edge
+    assert abs(whole - float(np.median([r.pd for r in scores.collect()]))) <= 1e-12
