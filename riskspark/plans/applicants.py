@@ -55,6 +55,13 @@ def development_applications(spark: SparkSession, source_dir: str) -> DataFrame:
     return distinct_applications(spark, source_dir, where=development_condition())
 
 
+def out_of_time_applications(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matured applications received in 2025 (UTC), filtered at the scan."""
+    cond = (F.col("defaulted").isNotNull() & (F.col("applied_at") >= utc_instant(DEV_END))
+            & (F.col("applied_at") < utc_instant(OOT_END)))
+    return distinct_applications(spark, source_dir, where=cond)
+
+
 def split_development(apps: DataFrame, test_size: float = 0.3, seed: int = 42) -> DataFrame:
     """The development sample with a 'train' / 'test' ``split`` column."""
     return stratified_split_op(development(apps), "application_id", "defaulted", test_size, seed)

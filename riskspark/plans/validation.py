@@ -34,14 +34,20 @@ PRODUCTION_MODELS = ("pd_gbt_v3", "pd_forest_v2", "pd_mono_v1")
 
 # ------------------------------------------------------------ inputs
 
-def scores_with_applications(spark: SparkSession, source_dir: str) -> DataFrame:
+def scores_with_applications(spark: SparkSession, source_dir: str, where=None) -> DataFrame:
     """Latest non-null score per (application, model) with the application's
-    label, channel and application time."""
+    label, channel and application time; ``where`` filters the applications
+    at the scan."""
     scores = read_latest_scores(spark, source_dir).select("application_id", "model_name", "pd")
-    apps = distinct_applications(spark, source_dir).select("application_id", "defaulted", "channel", "applied_at")
+    apps = distinct_applications(spark, source_dir, where=where).select(
+        "application_id", "defaulted", "channel", "applied_at")
     return scores.join(apps, "application_id", "inner")
 
 
+def _before_2026():
+    return F.col("applied_at") < utc_instant(OOT_END)
+
+
 def _dev(df: DataFrame) -> DataFrame:
     return df.filter(F.col("applied_at") < utc_instant(DEV_END))
 
@@ -235,7 +241,7 @@ def backtest(in_time: DataFrame, out_of_time: DataFrame, score: str, label: str,
 
 def oot_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Development against out-of-time Gini of each production model."""
-    rows = scores_with_applications(spark, source_dir).filter(F.col("defaulted").isNotNull())
+    rows = scores_with_applications(spark, source_dir, where=_before_2026() & F.col("defaulted").isNotNull())
     out = backtest(_dev(rows), _oot(rows), "pd", "defaulted", by=["model_name"])
     return out.select("model_name", "gini_dev", "gini_oot", "degradation_pct", "status")
 
@@ -287,7 +293,7 @@ def _status_sql(p: str) -> str:
 
 def score_psi(spark: SparkSession, source_dir: str) -> DataFrame:
     """PSI of each model's out-of-time scores against its development scores."""
-    rows = scores_with_applications(spark, source_dir)
+    rows = scores_with_applications(spark, source_dir, where=_before_2026())
     out = psi(_dev(rows), _oot(rows), "pd", by=["model_name"])
     return out.select("model_name", "psi", psi_status("psi").alias("status"))
 
@@ -307,7 +313,7 @@ def _feature_long(apps: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def feature_psi(spark: SparkSession, source_dir: str) -> DataFrame:
     """PSI of each applicant feature, 2025 applications against development."""
-    apps = distinct_applications(spark, source_dir)
+    apps = distinct_applications(spark, source_dir, where=_before_2026())
     out = psi(_feature_long(_dev(apps), ["applied_at"]), _feature_long(_oot(apps), ["applied_at"]),
               "value", by=["feature"])
     return out.select("feature", "psi", psi_status("psi").alias("status"))
