@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from riskspark.session import shuffle_partitions
 
 _SUBSEGMENTS = 64
+_MAX_SUBSEGMENTS = 1024
 _NOT_HOT = -1
 
 
@@ -59,15 +60,19 @@ def _segments(df: DataFrame, key: str, date_col: str, tie_col: str, hot: list,
         "_day", F.unix_date(F.col(date_col)).cast("long")
     )
     hot_rows = marked.filter(F.col("_hot"))
-    fractions = [i / _SUBSEGMENTS for i in range(1, _SUBSEGMENTS)]
     # Heavy days of a hot key are cut again at quantiles of the tie-break
-    # column; the sketch aggregates map-side, so the heavy day never meets
-    # one task.  One row per heavy day comes back, a bounded table.
+    # column, into enough pieces that each holds about ``threshold`` rows.
+    # The sketch aggregates map-side, so a heavy day never meets one task;
+    # one row per heavy day comes back, a bounded table.
+    largest_day = hot_rows.groupBy(key, "_day").count().agg(F.max("count")).first()[0] or 0
+    pieces = int(min(_MAX_SUBSEGMENTS, max(_SUBSEGMENTS, math.ceil(largest_day / max(threshold, 1)))))
+    fractions = [i / pieces for i in range(1, pieces)]
+    accuracy = max(10000, 20 * pieces)
     heavy_days = (
         hot_rows.groupBy(key, "_day")
         .agg(
             F.count(F.lit(1)).alias("_n"),
-            F.percentile_approx(F.col(tie_col), fractions, 10000).alias("_bounds"),
+            F.percentile_approx(F.col(tie_col), fractions, accuracy).alias("_bounds"),
         )
         .filter(F.col("_n") >= threshold)
         .select(key, "_day", "_bounds")
@@ -76,7 +81,7 @@ def _segments(df: DataFrame, key: str, date_col: str, tie_col: str, hot: list,
     sub = F.coalesce(
         F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col(tie_col))), F.lit(0)
     ).cast("long")
-    seg = F.when(F.col("_hot"), F.col("_day") * _SUBSEGMENTS + sub).otherwise(F.lit(_NOT_HOT))
+    seg = F.when(F.col("_hot"), F.col("_day") * pieces + sub).otherwise(F.lit(_NOT_HOT))
     return with_bounds.withColumn("_seg", seg.cast("long")).drop("_hot", "_day", "_bounds")
 
 
