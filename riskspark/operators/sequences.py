@@ -23,33 +23,35 @@ _MAX_SUBSEGMENTS = 1024
 _NOT_HOT = -1
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = 1000, max_keys: int = 1000,
-             threshold: int | None = None) -> tuple[list, int]:
+def hot_keys(df: DataFrame, key: str, date_col: str, min_rows: int = 1000, max_keys: int = 1000,
+             threshold: int | None = None) -> tuple[list, int, int]:
     """Keys whose row count exceeds a quarter of an average shuffle partition.
 
-    Returns the keys (at most ``max_keys``, the largest first) and the
-    threshold used.  Only one row per key is shuffled to count them, and only
-    the few keys above the threshold reach the driver.
+    Returns the keys (at most ``max_keys``, the largest first), the threshold
+    used and the row count of the busiest day among those keys.  One pass
+    counts rows per (key, day); the key totals and the busiest day come from
+    that much smaller table, and only the few hot keys reach the driver.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist()
+    per_day = df.groupBy(key, F.unix_date(F.col(date_col)).alias("_day")).agg(
+        F.count(F.lit(1)).alias("_n")).persist()
     try:
+        counts = per_day.groupBy(key).agg(F.sum("_n").alias("_n"))
         if threshold is None:
             total = counts.agg(F.sum("_n")).first()[0] or 0
             parts = max(1, shuffle_partitions(df.sparkSession))
             threshold = max(min_rows, math.ceil(total / (4 * parts)))
-        top = (
-            counts.filter(F.col("_n") >= threshold)
-            .orderBy(F.desc("_n"))
-            .limit(max_keys)
-            .collect()
-        )
+        top = counts.filter(F.col("_n") >= threshold).orderBy(F.desc("_n")).limit(max_keys).collect()
+        hot = [r[key] for r in top]
+        largest_day = 0
+        if hot:
+            largest_day = per_day.filter(F.col(key).isin(hot)).agg(F.max("_n")).first()[0] or 0
     finally:
-        counts.unpersist()
-    return [r[key] for r in top], threshold
+        per_day.unpersist()
+    return hot, threshold, int(largest_day)
 
 
 def _segments(df: DataFrame, key: str, date_col: str, tie_col: str, hot: list,
-              threshold: int) -> DataFrame:
+              threshold: int, largest_day: int | None = None) -> DataFrame:
     """Add ``_seg``: -1 for ordinary keys, an order-preserving segment number
     for rows of hot keys."""
     spark = df.sparkSession
@@ -64,7 +66,8 @@ def _segments(df: DataFrame, key: str, date_col: str, tie_col: str, hot: list,
     # column, into enough pieces that each holds about ``threshold`` rows.
     # The sketch aggregates map-side, so a heavy day never meets one task;
     # one row per heavy day comes back, a bounded table.
-    largest_day = hot_rows.groupBy(key, "_day").count().agg(F.max("count")).first()[0] or 0
+    if largest_day is None:
+        largest_day = hot_rows.groupBy(key, "_day").count().agg(F.max("count")).first()[0] or 0
     pieces = int(min(_MAX_SUBSEGMENTS, max(_SUBSEGMENTS, math.ceil(largest_day / max(threshold, 1)))))
     fractions = [i / pieces for i in range(1, pieces)]
     accuracy = max(10000, 20 * pieces)
@@ -98,11 +101,12 @@ def sequence_scan(df: DataFrame, key: str, date_col: str, tie_col: str, value: s
     ``tie_col`` must make the order unique within a key.  Hot keys are found
     from the data unless given.
     """
+    largest_day = None
     if hot is None:
-        hot, threshold = hot_keys(df, key, threshold=threshold)
+        hot, threshold, largest_day = hot_keys(df, key, date_col, threshold=threshold)
     elif threshold is None:
         threshold = 1000
-    seg_df = _segments(df, key, date_col, tie_col, hot, threshold)
+    seg_df = _segments(df, key, date_col, tie_col, hot, threshold, largest_day)
 
     order = [F.col(date_col), F.col(tie_col)]
     w = Window.partitionBy(key, "_seg").orderBy(*order)
