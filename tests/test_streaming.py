@@ -69,3 +69,13 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     want = current_payments(raw)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_quarantine_accounts_for_every_payment(spark, tmp_path):
+    work = _work(tmp_path)
+    table = S.repayments_stream_upsert(spark, ODD, work_dir=work)
+    quarantine = S.stream_quarantine(spark, f"{work}")
+    raw = spark.read.parquet(f"{ODD}/repayments.parquet")
+    assert table.count() + quarantine.count() == raw.select("payment_id").distinct().count()
+    assert quarantine.filter("reason IS NULL").count() == 0
+    assert table.join(quarantine, "payment_id", "left_semi").count() == 0
