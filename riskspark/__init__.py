@@ -9,3 +9,10 @@ jobs, and ``streaming`` keeps the servicing reports current from a stream.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package travel to executors whole, so these need no copy of it.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -18,23 +18,22 @@ RECOMMENDED_CONF = {
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Folder visible to every executor, taken from ``spark.checkpoint.dir``.
+    """Folder visible to every executor: ``spark.checkpoint.dir``, else the
+    context's checkpoint folder, else one below ``spark.sql.warehouse.dir``.
 
     Jobs write intermediate and result tables below it and use it for
-    ``DataFrame.checkpoint``.  It must be set by whoever builds the session.
+    ``DataFrame.checkpoint``.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
+    configured = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or sc.getConf().get("spark.checkpoint.dir", None)
+        or sc.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     )
     if sc.getCheckpointDir() is None:
-        if not configured:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-            )
         sc.setCheckpointDir(configured)
-    base = configured or sc.getCheckpointDir()
-    return base.rstrip("/")
+    return configured.rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
