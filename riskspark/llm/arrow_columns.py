@@ -36,10 +36,10 @@ def add_text_columns(df: DataFrame, column: str, added: str, start: Callable[[],
     return passed.mapInArrow(run, StructType(held + list(new)))
 
 
-def text_blocks(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The rows of a string array without nulls in blocks of about ``max_bytes``:
-    (the UTF-8 bytes, the row bounds in them).  A longer text is a block by
-    itself, never cut."""
+def text_blocks(texts: pa.Array, max_bytes: int = 1 << 16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of a string array without nulls in blocks of about ``max_bytes``,
+    for which numpy's arrays stay in the processor's cache: (the UTF-8 bytes, the
+    row bounds in them).  A longer text is a block by itself, never cut."""
     wide = pa.types.is_large_string(texts.type)
     at = np.frombuffer(texts.buffers()[1], np.int64 if wide else np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64) if len(texts) else np.zeros(1, np.int64)
     data = np.frombuffer(texts.buffers()[2], np.uint8) if len(texts) and at[-1] > at[0] else np.zeros(0, np.uint8)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskspark.llm.arrow_columns import text_blocks
-from riskspark.llm.word_arrays import SpanHasher
+from riskspark.llm.word_arrays import SpanHasher, mixed
 
 LENGTH = 50
 #: Bytes of text in a block of documents.
@@ -37,6 +37,10 @@ BLOCK_BYTES = 8 << 20
 LAST_ID = (1 << 63) - 1
 
 
+def gram_size(length: int) -> int:
+    return length * 2 // 5
+
+
 def named_grams(hasher: SpanHasher, data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """All strings of ``length`` bytes, gathered by the gram they name.
 
@@ -44,11 +48,11 @@ def named_grams(hasher: SpanHasher, data: np.ndarray, bounds: np.ndarray, length
     name it, the hash of the gram, the hash of all these strings together with
     their places around the gram, and their row.
     """
-    gram = length // 2 + 1
+    gram = gram_size(length)
     width = length - gram + 1  # grams in a string
     starts = np.arange(max(len(data) - length + 1, 0))
     prefix = hasher.prefix(data)
-    grams = hasher.hashes(prefix, np.arange(max(len(data) - gram + 1, 0)), np.arange(gram, len(data) + 1))
+    grams = hasher.windows(prefix, gram)
     least, step = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64), 1
     while 2 * step <= width:
         least = np.minimum(least[:-step], least[step:]) if len(least) > step else least[:0]
@@ -68,7 +72,7 @@ def named_grams(hasher: SpanHasher, data: np.ndarray, bounds: np.ndarray, length
     last = starts[np.append(np.flatnonzero(new)[1:], len(starts)) - 1] if len(starts) else first
     at = least[new]
     whole = hasher.hashes(prefix, first, last + length) + (at - first).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return at, first, last, grams[at], whole, np.searchsorted(bounds, first, "right") - 1
+    return at, first, last, mixed(grams[at]), whole, np.searchsorted(bounds, first, "right") - 1
 
 
 def interval_tree(common: list[int], least: int) -> Iterator[tuple[int, int, int, int]]:
@@ -106,7 +110,7 @@ def earlier_strings(rights: list[bytes], lefts: list[bytes], ids: list[int], len
     rights = [rights[i] for i in order]
     common = [0, *map(_shared_prefix, rights, rights[1:])]
     answers = [0] * len(order)
-    for first, end, shared, around in interval_tree(common, length // 2 + 1):
+    for first, end, shared, around in interval_tree(common, gram_size(length)):
         # strings that need more to the right than the surrounding interval shares, and no more than this one does
         low, high = max(0, length - shared), length - around if around else length
         own = sorted(order[first:end], key=ids.__getitem__)
@@ -130,11 +134,15 @@ def earlier_strings(rights: list[bytes], lefts: list[bytes], ids: list[int], len
     return answers
 
 
-def _by_bucket(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    bucket = (keys >> np.uint64(20)) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    there, first = np.unique(bucket[order], return_index=True)
-    yield from zip(there.tolist(), np.split(order, first[1:]), strict=True)
+def _keys(grams: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each gram and, below it, 31 bits by which the bucket tells its grams apart."""
+    return ((grams >> np.uint64(32)) % np.uint64(buckets)) << np.uint64(32) | (grams & np.uint64(0xFFFFFFFE))
+
+
+def _by_bucket(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """The part of sorted ``keys`` that belongs to each bucket."""
+    there, first = np.unique(keys >> np.uint64(32), return_index=True)
+    yield from zip(there.tolist(), map(slice, first, [*first[1:], len(keys)]), strict=True)
 
 
 def _numbers(column: pa.Array, kind: type = np.uint64) -> list[np.ndarray]:
@@ -152,64 +160,72 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``whole_characters``, what is left of a character cut in part goes too, so that
     ``kept`` can be read as text.
     """
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     blocks = -(-size // block_bytes) or 1
     buckets = -(-blocks // 2)
     held = [f for f in docs.schema if f.name.lower() not in ("removed", "kept")]
-    dealt = docs.select(*[f"`{f.name}`" for f in held], F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("_id"), text.alias("_text"),
-                        F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)).cast("int").alias("_block"))
+    dealt = docs.select(*[f"`{f.name}`" for f in held], F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)).cast("int").alias("_block"))
 
     def grams_of(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]]:
         """The bytes, the ids of the rows and the named grams of each part of a block."""
-        hasher, ids, at = SpanHasher(), table.column("_id").to_numpy(), 0
-        for texts in table.column("_text").chunks:
-            for data, bounds in text_blocks(texts):
+        hasher, ids, at = SpanHasher(), pc.fill_null(table.column(id_col).cast(pa.int64()), LAST_ID).to_numpy(), 0
+        for texts in table.column(text_col).chunks:
+            for data, bounds in text_blocks(pc.fill_null(texts.cast(pa.string()), "")):
                 yield data, ids[at : at + len(bounds) - 1], bounds, named_grams(hasher, data, bounds, length)
                 at += len(bounds) - 1
 
     def name_grams(table: pa.Table) -> pa.Table:
         parts = [(found[3], ids[found[5]]) for _, ids, _, found in grams_of(table)]
         grams, ids = (np.concatenate(x) for x in zip(*parts, strict=True))
+        grams = _keys(grams, buckets)
         order = np.lexsort((ids, grams))
         grams, ids = grams[order], ids[order]
         grams, first = np.unique(grams, return_index=True)
         last = np.append(first[1:], len(ids)) - 1 if len(ids) else first
         # the lowest bit tells that two documents of the block have the gram
-        grams = (grams & ~np.uint64(1)) | (ids[first] != ids[last]).astype(np.uint64)
-        rows = [(bucket, table.column("_block")[0].as_py(), grams[own].tobytes()) for bucket, own in _by_bucket(grams, buckets)]
+        grams |= (ids[first] != ids[last]).astype(np.uint64)
+        rows = [(bucket, table.column("_block")[0].as_py(), grams[own].astype(np.uint32).tobytes()) for bucket, own in _by_bucket(grams)]
         return _table(rows, asked)
 
     def shared_grams(table: pa.Table) -> pa.Table:
-        parts = _numbers(table.column("grams"))
+        parts = _numbers(table.column("grams"), np.uint32)
         every = np.sort(np.concatenate(parts))
-        plain = every & ~np.uint64(1)
+        plain = every & ~np.uint32(1)
         common = np.unique(np.concatenate([plain[1:][plain[1:] == plain[:-1]], plain[every != plain]]))
-        found = [own[_among(own & ~np.uint64(1), common)] & ~np.uint64(1) for own in parts]
-        return _table([(0, block, own.tobytes()) for block, own in zip(table.column("block").to_pylist(), found, strict=True) if len(own)], asked)
+        found = [own[_among(own & ~np.uint32(1), common)] & ~np.uint32(1) for own in parts]
+        rows = zip(table.column("bucket").to_pylist(), table.column("block").to_pylist(), [own.tobytes() for own in found], strict=True)
+        return _table([row for row in rows if row[2]], asked)
 
     def surroundings(table: pa.Table, shared: pa.Table) -> pa.Table:
         if not len(table) or not len(shared):
             return _table([], met)
-        common = np.sort(np.concatenate(_numbers(shared.column("grams"))))
+        common = np.sort(np.concatenate([own | np.uint64(bucket << 32) for bucket, own in zip(shared.column("bucket").to_pylist(), _numbers(shared.column("grams"), np.uint32), strict=True)]))
         parts = []
         for data, ids, _, (at, first, last, grams, whole, row) in grams_of(table):
-            own = np.flatnonzero(_among(grams & ~np.uint64(1), common))
+            grams = _keys(grams, buckets)
+            own = np.flatnonzero(_among(grams, common))
             raw = data.tobytes()
             parts.append((grams[own], whole[own], ids[row[own]], (at - first)[own], np.array([raw[a:b] for a, b in zip(first[own].tolist(), (last[own] + length).tolist(), strict=True)] + [None], object)[:-1]))
         grams, whole, ids, before, strings = (np.concatenate(x) for x in zip(*parts, strict=True))
         order = np.lexsort((ids, whole))
         once = order[np.unique(whole[order], return_index=True)[1]]  # the smallest id of equal surroundings asks for all
+        once = once[np.argsort(grams[once], kind="stable")]
         rows = []
-        for bucket, own in _by_bucket(grams[once], buckets):
+        for bucket, own in _by_bucket(grams[once]):
             own = once[own]
-            rows.append((bucket, table.column("_block")[0].as_py(), whole[own].tobytes(), ids[own].tobytes(), before[own].astype(np.uint8).tobytes(), strings[own].tolist()))
+            sizes = np.array([len(x) for x in strings[own]], np.uint8)
+            packed = pa.compress(b"".join(strings[own]), codec="zstd", asbytes=True)
+            rows.append((bucket, table.column("_block")[0].as_py(), whole[own].tobytes(), ids[own].tobytes(), before[own].astype(np.uint8).tobytes(), sizes.tobytes(), packed))
         return _table(rows, met)
 
     def compare(table: pa.Table) -> pa.Table:
         ids = np.concatenate(_numbers(table.column("ids"), np.int64)).tolist()
         before = np.concatenate(_numbers(table.column("before"), np.uint8)).tolist()
-        strings = [x for own in table.column("strings").to_pylist() for x in own]
+        strings = []
+        for sizes, packed in zip(_numbers(table.column("sizes"), np.uint8), table.column("strings").to_pylist(), strict=True):
+            ends = np.cumsum(sizes, dtype=np.int64)
+            raw = pa.decompress(packed, int(ends[-1]), codec="zstd", asbytes=True)
+            strings += [raw[a:b] for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
         answers = np.array(earlier_strings([s[b:] for s, b in zip(strings, before, strict=True)], [s[:b][::-1] for s, b in zip(strings, before, strict=True)], ids, length), np.uint64)
         rows, at = [], 0
         for block, whole in zip(table.column("block").to_pylist(), _numbers(table.column("whole")), strict=True):
@@ -239,7 +255,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             np.add.at(removed, last[again] + length, -1)
             asked_ = np.flatnonzero(~again & _among(key, whole))
             bits = earlier[np.searchsorted(whole, key[asked_])]
-            for j in range(length // 2 + 1):
+            for j in range(length - gram_size(length) + 1) if len(asked_) else ():
                 found = asked_[(bits >> np.uint64(j)) & np.uint64(1) == 1]
                 np.add.at(removed, at[found] - j, 1)
                 np.add.at(removed, at[found] - j + length, -1)
@@ -260,7 +276,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         columns = [table.column(f.name) for f in held] + [pa.array(spans, out_type.field("removed").type), pa.array(kept, pa.binary())]
         return pa.table(columns, names=[f.name for f in held] + ["removed", "kept"])
 
-    asked, met, told = "bucket int, block int, grams binary", "bucket int, block int, whole binary, ids binary, before binary, strings array<binary>", "block int, whole binary, earlier binary"
+    asked, met, told = "bucket int, block int, grams binary", "bucket int, block int, whole binary, ids binary, before binary, sizes binary, strings binary", "block int, whole binary, earlier binary"
     schema = StructType([*held, *StructType.fromDDL("removed array<struct<start: long, end: long>>, kept binary")])
     out_type = _arrow_schema(schema)
     by_block = dealt.groupBy("_block")
@@ -284,7 +300,7 @@ def _arrow_schema(schema: StructType) -> pa.Schema:
 
 def _table(rows: list[tuple], columns: str) -> pa.Table:
     """``rows`` with the names and types of a list like ``"a int, b binary"``."""
-    kinds = {"int": pa.int32(), "binary": pa.binary(), "array<binary>": pa.list_(pa.binary())}
+    kinds = {"int": pa.int32(), "binary": pa.binary()}
     fields = [c.split() for c in columns.split(", ")]
     values = zip(*rows, strict=True) if rows else [()] * len(fields)
     return pa.table({name: pa.array(x, kinds[kind]) for (name, kind), x in zip(fields, values, strict=True)})

@@ -52,6 +52,14 @@ class SpanHasher:
     def hashes(self, prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((prefix[ends] - prefix[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
 
+    def windows(self, prefix: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of all spans of ``size`` bytes; their upper halves are well mixed."""
+        n = max(len(prefix) - size, 0)
+        x = (prefix[size:] - prefix[:n]) * self.down[:n]
+        x ^= x >> np.uint64(29)
+        x *= np.uint64(0xD6E8FEB86659FD93)
+        return x
+
 
 def repeated(keys: np.ndarray) -> np.ndarray:
     """Marks the keys that occur more than once."""
