@@ -121,7 +121,7 @@ def score_quality(docs: DataFrame, model: AttentionModel, text_col: str = "text"
             for data, bounds in text_blocks(texts):
                 features, row = encode_passages(hasher, data, bounds)
                 scores.append(_forward(model, _standard(model, features), np.searchsorted(row, np.arange(len(bounds) - 1)), row)[-1])
-            return [pa.array(np.concatenate(scores))]
+            return [pa.array(np.round(np.concatenate(scores), 9))]  # matrix products differ in the last bits with the rows around
 
         return compute
 
