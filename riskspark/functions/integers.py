@@ -34,8 +34,8 @@ DIGITS_FROM, DIGITS_TO = _decimal_digit_table()
 # White space that Python's int() strips: tab to carriage return, the four
 # information separators, next line, and the Unicode separators (Z).
 _SPACE = r"[\t\n\x0B\f\r\x1C-\x1F\x85\p{Z}]"
-STRICT_DIGITS = r"^\p{Nd}+$"
-LENIENT_INT = rf"^{_SPACE}*[+-]?\p{{Nd}}+(_\p{{Nd}}+)*{_SPACE}*$"
+STRICT_DIGITS = r"\A\p{Nd}+\z"
+LENIENT_INT = rf"\A{_SPACE}*[+-]?\p{{Nd}}+(_\p{{Nd}}+)*{_SPACE}*\z"
 FACTORIAL_MAX = 20
 
 
@@ -62,7 +62,7 @@ def is_lenient_int(c: str | Column) -> Column:
 
 def lenient_int_value(c: str | Column) -> Column:
     """The bigint of a lenient integer, NULL when it does not fit."""
-    stripped = F.regexp_replace(col(c), rf"^{_SPACE}+|{_SPACE}+$", "")
+    stripped = F.regexp_replace(col(c), rf"\A{_SPACE}+|{_SPACE}+\z", "")
     return ascii_digits(F.regexp_replace(stripped, "_", "")).try_cast("bigint")
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.operators.ranking import running_sums
+from riskspark.operators.ranking import join_groups, running_sums
 
 _EXACT = "decimal(38,0)"
 
@@ -30,7 +30,7 @@ def _with_totals(counts: DataFrame, by: list[str]) -> DataFrame:
     totals = counts.groupBy(*by).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
     cum = running_sums(counts, "_t", ["_pos", "_neg"], by=by)
     if by:
-        return cum.join(F.broadcast(totals), by, "inner")
+        return join_groups(cum, totals, by)
     row = totals.first()
     return cum.withColumns({"_P": F.lit(row["_P"] or 0), "_N": F.lit(row["_N"] or 0)})
 
@@ -89,16 +89,18 @@ def discrimination(df: DataFrame, score: str, label: str, by: Sequence[str] = ()
 
 
 def binned_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = (), bins: int = 1 << 16,
-               lo: float = 0.0, hi: float = 1.0) -> DataFrame:
-    """AUC from scores rounded down to ``bins`` equal-width bins on [lo, hi].
+               largest: float = 30.0) -> DataFrame:
+    """AUC from probabilities whose log-odds are rounded down to ``bins`` equal-width
+    bins on [-largest, largest], so that very small ones are told apart as well.
 
     Pairs in different bins are ordered exactly; pairs within one bin count
     half, so the error is at most half the share of positive-negative pairs
     that share a bin.  The state is one row per group and occupied bin.
     """
     by = list(by)
-    width = (hi - lo) / bins
-    b = F.least(F.greatest(F.floor((F.col(score) - F.lit(lo)) / F.lit(width)), F.lit(0)), F.lit(bins - 1))
+    p = F.col(score)
+    odds = F.when(p <= 0, F.lit(-largest)).when(p >= 1, F.lit(largest)).otherwise(F.log(p) - F.log1p(-p))
+    b = F.least(F.greatest(F.floor((odds + largest) * (bins / (2 * largest))), F.lit(0)), F.lit(bins - 1))
     binned = df.withColumn("_bin", b.cast("double"))
     out = discrimination(binned, "_bin", label, by)
     return out.select(*by, "rows", F.col("auc").alias("auc_approx"), F.col("gini").alias("gini_approx"))

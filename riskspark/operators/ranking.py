@@ -1,88 +1,68 @@
-"""Exact ranks and running totals without a window over a whole group.
+"""Ranks and running totals in a table that Spark keeps in order over many partitions.
 
-A window partitioned by a binary label, or not partitioned at all, runs in one
-or two tasks.  These helpers cut each group into range buckets of the order
-column, rank or sum inside each bucket in parallel, and add the totals of the
-buckets before it from a small table (one row per group and bucket).
+A window over a whole group runs in one task.  Here the rows are dealt out by
+ranges of (group, order column) and written with the number of their partition.
+Windows run within (group, partition), and a small table with a row for each of
+these supplies what lies in the partitions before.  A group of any size is split
+wherever a partition is full, and the plan is the same for all sizes.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1_000_000
+from riskspark.session import run_dir
 
+PART = "_part"
 
-def _bucket_count(df: DataFrame, by: Sequence[str], rows_per_bucket: int) -> int:
-    agg = df.groupBy(*by).count() if by else df.groupBy().count()
-    largest = agg.agg(F.max("count")).first()[0] or 0
-    return max(1, min(1 << 20, math.ceil(largest / rows_per_bucket)))
 
-
-def uniform_rank(df: DataFrame, u: str, tie: str, by: Sequence[str] = (),
-                 rows_per_bucket: int = ROWS_PER_BUCKET, name: str = "rank") -> DataFrame:
-    """1-based rank of each row by (``u``, ``tie``) within ``by``, where ``u``
-    is uniform on (0, 1): bucket b holds u in [b/k, (b+1)/k)."""
-    by = list(by)
-    k = _bucket_count(df, by, rows_per_bucket)
-    bucketed = df.withColumn("_b", F.least(F.floor(F.col(u) * k), F.lit(k - 1)).cast("long"))
-    return _rank_in_buckets(bucketed, u, tie, by, name)
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL equals NULL; the keys come from ``left``."""
+    renamed = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys], F.lit(True))
+    return left.join(renamed, same, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def _rank_in_buckets(bucketed: DataFrame, order: str, tie: str, by: list[str], name: str) -> DataFrame:
-    sizes = bucketed.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_size"))
-    w = Window.partitionBy(*by).orderBy("_b") if by else Window.orderBy("_b")
-    offsets = sizes.select(
-        *by, "_b",
-        F.coalesce(F.sum("_size").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-    )
-    inner = Window.partitionBy(*by, "_b").orderBy(order, tie)
-    ranked = bucketed.withColumn("_rn", F.row_number().over(inner))
-    joined = ranked.join(F.broadcast(offsets), [*by, "_b"], "inner")
-    return joined.withColumn(name, (F.col("_off") + F.col("_rn")).cast("long")).drop("_b", "_rn", "_off")
+def in_order(df: DataFrame, by: Sequence[str], order: Sequence[str], parts: int | None = None) -> DataFrame:
+    """``df`` written in ranges of (``by``, ``order``), with the range number in
+    ``PART``.  ``parts`` defaults to what the session and adaptive execution choose."""
+    columns = [F.col(c) for c in [*by, *order]]
+    ranged = df.repartitionByRange(parts, *columns) if parts else df.repartitionByRange(*columns)
+    numbered = ranged.withColumn(PART, F.spark_partition_id())
+    path = run_dir(df.sparkSession, "ordered")
+    numbered.write.parquet(path)
+    return df.sparkSession.read.schema(numbered.schema).parquet(path)
 
 
-def range_buckets(df: DataFrame, value: str, by: Sequence[str], buckets: int,
-                  accuracy: int = 10000) -> DataFrame:
-    """Add ``_b``: the number of approximate ``buckets``-quantiles of
-    ``value`` within ``by`` that are at or below the row's value.  Equal
-    values always share a bucket, so buckets are contiguous value ranges."""
+def uniform_rank(df: DataFrame, u: str, tie: str, by: Sequence[str] = (), name: str = "rank", parts: int | None = None) -> DataFrame:
+    """1-based rank of each row by (``u``, ``tie``) within ``by``."""
     by = list(by)
-    fractions = [i / buckets for i in range(1, buckets)]
-    if not fractions:
-        return df.withColumn("_b", F.lit(0).cast("long"))
-    bounds = df.groupBy(*by).agg(F.percentile_approx(value, fractions, accuracy).alias("_bounds"))
-    if by:
-        joined = df.join(F.broadcast(bounds), by, "inner")
-    else:
-        edges = bounds.first()["_bounds"] or []
-        joined = df.withColumn("_bounds", F.array(*[F.lit(float(e)) for e in edges]).cast("array<double>"))
-    b = F.size(F.filter(F.col("_bounds"), lambda x: x <= F.col(value))).cast("long")
-    return joined.withColumn("_b", b).drop("_bounds")
+    ranked = in_order(df, by, [u, tie], parts).withColumn("_rn", F.row_number().over(Window.partitionBy(*by, PART).orderBy(u, tie)))
+    sizes = ranked.groupBy(*by, PART).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*by).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*by, PART, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"))
+    joined = join_groups(ranked, offsets, [*by, PART])
+    return joined.withColumn(name, (F.col("_off") + F.col("_rn")).cast("long")).drop(PART, "_rn", "_off")
 
 
-def running_sums(df: DataFrame, order: str, sums: Sequence[str], by: Sequence[str] = (),
-                 rows_per_bucket: int = ROWS_PER_BUCKET, suffix: str = "_cum") -> DataFrame:
+def running_sums(df: DataFrame, order: str, sums: Sequence[str], by: Sequence[str] = (), suffix: str = "_cum", parts: int | None = None) -> DataFrame:
     """Inclusive running sums of ``sums`` in ascending ``order`` within ``by``.
 
     ``order`` must be unique within ``by`` (for example, one row per distinct
     score).  Each column ``c`` gets ``c<suffix>``.
     """
     by = list(by)
-    k = _bucket_count(df, by, rows_per_bucket)
-    bucketed = range_buckets(df, order, by, k) if k > 1 else df.withColumn("_b", F.lit(0).cast("long"))
-    totals = bucketed.groupBy(*by, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
-    w = Window.partitionBy(*by).orderBy("_b") if by else Window.orderBy("_b")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *by, "_b", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sums]
-    )
-    inner = Window.partitionBy(*by, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    scanned = bucketed.withColumns({f"_i_{c}": F.sum(c).over(inner) for c in sums})
-    joined = scanned.join(F.broadcast(offsets), [*by, "_b"], "inner")
+    ordered = in_order(df, by, [order], parts)
+    totals = ordered.groupBy(*by, PART).agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
+    before = Window.partitionBy(*by).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, PART, *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sums])
+    inner = Window.partitionBy(*by, PART).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    scanned = ordered.withColumns({f"_i_{c}": F.sum(c).over(inner) for c in sums})
+    joined = join_groups(scanned, offsets, [*by, PART])
     out = joined.withColumns({f"{c}{suffix}": F.col(f"_o_{c}") + F.col(f"_i_{c}") for c in sums})
-    return out.drop("_b", *[f"_o_{c}" for c in sums], *[f"_i_{c}" for c in sums])
+    return out.drop(PART, *[f"_o_{c}" for c in sums], *[f"_i_{c}" for c in sums])

@@ -101,7 +101,7 @@ def class_weights(df: DataFrame, label: str) -> DataFrame:
         F.col(label).cast("int").alias(label),
         rows.alias("rows"),
         F.when(has, F.col("_n") / (F.lit(2.0) * rows)).alias("balanced"),
-        F.when(has & (F.col(label) == 1), F.col("_neg") / F.col("_pos"))
+        F.when(has & (F.col(label) == 1), F.coalesce("_neg", F.lit(0)) / F.col("_pos"))
         .when(has, F.lit(1.0))
         .alias("positive_ratio"),
     )

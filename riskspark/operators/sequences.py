@@ -2,95 +2,21 @@
 
 A window partitioned by the key sends every row of a key to one task.  When
 one loan carries a tenth or a third of all payments that task becomes the
-whole job.  Here the rows of such hot keys are first cut into contiguous
-segments of the scan order (by day, and heavy days again by quantiles of the
-tie-break column), the window runs per (key, segment), and a small table of
-segment totals supplies what each segment needs from the segments before it:
-the row offset, the running maximum and the last few values.
+whole job.  Here the rows lie in order over many partitions, the window runs
+per (key, partition), and a small table supplies what each part needs from the
+parts before it: the row offset, the running maximum and the last few values.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskspark.session import shuffle_partitions
-
-_SUBSEGMENTS = 64
-_MAX_SUBSEGMENTS = 1024
-_NOT_HOT = -1
-
-
-def hot_keys(df: DataFrame, key: str, date_col: str, min_rows: int = 1000, max_keys: int = 1000,
-             threshold: int | None = None) -> tuple[list, int, int]:
-    """Keys whose row count exceeds a quarter of an average shuffle partition.
-
-    Returns the keys (at most ``max_keys``, the largest first), the threshold
-    used and the row count of the busiest day among those keys.  One pass
-    counts rows per (key, day); the key totals and the busiest day come from
-    that much smaller table, and only the few hot keys reach the driver.
-    """
-    per_day = df.groupBy(key, F.unix_date(F.col(date_col)).alias("_day")).agg(
-        F.count(F.lit(1)).alias("_n")).persist()
-    try:
-        counts = per_day.groupBy(key).agg(F.sum("_n").alias("_n"))
-        if threshold is None:
-            total = counts.agg(F.sum("_n")).first()[0] or 0
-            parts = max(1, shuffle_partitions(df.sparkSession))
-            threshold = max(min_rows, math.ceil(total / (4 * parts)))
-        top = counts.filter(F.col("_n") >= threshold).orderBy(F.desc("_n")).limit(max_keys).collect()
-        hot = [r[key] for r in top]
-        largest_day = 0
-        if hot:
-            largest_day = per_day.filter(F.col(key).isin(hot)).agg(F.max("_n")).first()[0] or 0
-    finally:
-        per_day.unpersist()
-    return hot, threshold, int(largest_day)
-
-
-def _segments(df: DataFrame, key: str, date_col: str, tie_col: str, hot: list,
-              threshold: int, largest_day: int | None = None) -> DataFrame:
-    """Add ``_seg``: -1 for ordinary keys, an order-preserving segment number
-    for rows of hot keys."""
-    spark = df.sparkSession
-    if not hot:
-        return df.withColumn("_seg", F.lit(_NOT_HOT).cast("long"))
-    hot_df = spark.createDataFrame([(k,) for k in hot], [key]).withColumn("_hot", F.lit(True))
-    marked = df.join(F.broadcast(hot_df), key, "left").withColumn(
-        "_day", F.unix_date(F.col(date_col)).cast("long")
-    )
-    hot_rows = marked.filter(F.col("_hot"))
-    # Heavy days of a hot key are cut again at quantiles of the tie-break
-    # column, into enough pieces that each holds about ``threshold`` rows.
-    # The sketch aggregates map-side, so a heavy day never meets one task;
-    # one row per heavy day comes back, a bounded table.
-    if largest_day is None:
-        largest_day = hot_rows.groupBy(key, "_day").count().agg(F.max("count")).first()[0] or 0
-    pieces = int(min(_MAX_SUBSEGMENTS, max(_SUBSEGMENTS, math.ceil(largest_day / max(threshold, 1)))))
-    fractions = [i / pieces for i in range(1, pieces)]
-    accuracy = max(10000, 20 * pieces)
-    heavy_days = (
-        hot_rows.groupBy(key, "_day")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.percentile_approx(F.col(tie_col), fractions, accuracy).alias("_bounds"),
-        )
-        .filter(F.col("_n") >= threshold)
-        .select(key, "_day", "_bounds")
-    )
-    with_bounds = marked.join(F.broadcast(heavy_days), [key, "_day"], "left")
-    sub = F.coalesce(
-        F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col(tie_col))), F.lit(0)
-    ).cast("long")
-    seg = F.when(F.col("_hot"), F.col("_day") * pieces + sub).otherwise(F.lit(_NOT_HOT))
-    return with_bounds.withColumn("_seg", seg.cast("long")).drop("_hot", "_day", "_bounds")
+from riskspark.operators.ranking import PART, in_order, join_groups
 
 
 def sequence_scan(df: DataFrame, key: str, date_col: str, tie_col: str, value: str,
-                  lags: int = 2, hot: list | None = None, threshold: int | None = None,
-                  prefix: str = "seq_") -> DataFrame:
+                  lags: int = 2, prefix: str = "seq_", parts: int | None = None) -> DataFrame:
     """Per row, within ``key`` ordered by (``date_col``, ``tie_col``):
 
     - ``<prefix>pos``: 1-based position,
@@ -98,63 +24,55 @@ def sequence_scan(df: DataFrame, key: str, date_col: str, tie_col: str, value: s
     - ``<prefix>lag_<i>`` for i in 1..lags: ``value`` i rows back (NULL when
       there is no such row).
 
-    ``tie_col`` must make the order unique within a key.  Hot keys are found
-    from the data unless given.
+    ``tie_col`` must make the order unique within a key.  ``parts`` is the number
+    of partitions to keep in order, by default the session's.
     """
-    largest_day = None
-    if hot is None:
-        hot, threshold, largest_day = hot_keys(df, key, date_col, threshold=threshold)
-    elif threshold is None:
-        threshold = 1000
-    seg_df = _segments(df, key, date_col, tie_col, hot, threshold, largest_day)
-
+    ordered = in_order(df, [key], [date_col, tie_col], parts)
     order = [F.col(date_col), F.col(tie_col)]
-    w = Window.partitionBy(key, "_seg").orderBy(*order)
+    w = Window.partitionBy(key, PART).orderBy(*order)
     cols = {
         "_rn": F.row_number().over(w),
         "_max_in": F.max(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        "_size": F.count(F.lit(1)).over(Window.partitionBy(key, "_seg")),
+        "_size": F.count(F.lit(1)).over(Window.partitionBy(key, PART)),
     }
     for i in range(1, lags + 1):
         cols[f"_lag{i}"] = F.lag(value, i).over(w)
-    scanned = seg_df.withColumns(cols)
+    scanned = ordered.withColumns(cols)
 
     pos = F.col("_rn").cast("long")
     running_max = F.col("_max_in")
     lag_cols = {i: F.col(f"_lag{i}") for i in range(1, lags + 1)}
-    if hot:
-        seg_stats = (
-            scanned.filter(F.col("_seg") != _NOT_HOT)
-            .groupBy(key, "_seg")
-            .agg(
-                F.count(F.lit(1)).alias("_cnt"),
-                F.max(value).alias("_segmax"),
-                F.sort_array(
-                    F.collect_list(
-                        F.when(
-                            F.col("_rn") > F.col("_size") - lags,
-                            F.struct(F.col("_rn").alias("rn"), F.col(value).alias("v")),
-                        )
+    seg_stats = (
+        scanned.groupBy(key, PART)
+        .agg(
+            F.count(F.lit(1)).alias("_cnt"),
+            F.max(value).alias("_segmax"),
+            F.sort_array(
+                F.collect_list(
+                    F.when(
+                        F.col("_rn") > F.col("_size") - lags,
+                        F.struct(F.col("_rn").alias("rn"), F.col(value).alias("v")),
                     )
-                ).alias("_tail"),
-            )
+                )
+            ).alias("_tail"),
         )
-        ws = Window.partitionBy(key).orderBy("_seg")
-        before = ws.rowsBetween(Window.unboundedPreceding, -1)
-        prefix_tbl = seg_stats.select(
-            key,
-            "_seg",
-            F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
-            F.max("_segmax").over(before).alias("_pmax"),
-            F.flatten(F.collect_list("_tail").over(ws.rowsBetween(-lags, -1))).alias("_ptail"),
-        )
-        scanned = scanned.join(prefix_tbl, [key, "_seg"], "left")
-        pos = pos + F.coalesce(F.col("_off"), F.lit(0))
-        running_max = F.greatest(F.col("_max_in"), F.col("_pmax"))
-        for i in range(1, lags + 1):
-            back = (F.lit(i) - F.col("_rn") + F.lit(1)).cast("int")
-            from_prev = F.try_element_at(F.col("_ptail"), -back)["v"]
-            lag_cols[i] = F.when(F.col("_rn") > i, F.col(f"_lag{i}")).otherwise(from_prev)
+    )
+    ws = Window.partitionBy(key).orderBy(PART)
+    before = ws.rowsBetween(Window.unboundedPreceding, -1)
+    prefix_tbl = seg_stats.select(
+        key,
+        PART,
+        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
+        F.max("_segmax").over(before).alias("_pmax"),
+        F.flatten(F.collect_list("_tail").over(ws.rowsBetween(-lags, -1))).alias("_ptail"),
+    )
+    scanned = join_groups(scanned, prefix_tbl, [key, PART])
+    pos = pos + F.col("_off")
+    running_max = F.greatest(F.col("_max_in"), F.col("_pmax"))
+    for i in range(1, lags + 1):
+        back = (F.lit(i) - F.col("_rn") + F.lit(1)).cast("int")
+        from_prev = F.try_element_at(F.col("_ptail"), -back)["v"]
+        lag_cols[i] = F.when(F.col("_rn") > i, F.col(f"_lag{i}")).otherwise(from_prev)
 
     out = scanned.withColumns(
         {

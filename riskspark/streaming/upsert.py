@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -82,9 +83,19 @@ class BucketedLatestState:
     def _log(self, name: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.work_dir}/{name}")
-        except Exception:  # the log is created by the first batch
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":  # the log is created by the first batch
+                raise
             return None
 
+    def _check_buckets(self) -> None:
+        """Keys keep their bucket, so the number of buckets is settled by the first batch."""
+        layout = self._log("layout")
+        if layout is None:
+            self.spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.parquet(f"{self.work_dir}/layout")
+        elif (kept := layout.first()[0]) != self.buckets:
+            raise ValueError(f"the state in {self.work_dir} has {kept} buckets, not {self.buckets}")
+
     def _staged(self, batch_id: int) -> bool:
         log = self._log("staged")
         return log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
@@ -104,6 +115,7 @@ class BucketedLatestState:
         buckets (with ``key_bucket``), or None for an empty batch."""
         cols = [f.name for f in self.schema.fields]
         stage = f"{self.work_dir}/staging/b{batch_id:09d}"
+        self._check_buckets()
         if not self._staged(batch_id):
             new = latest_by(batch.select(*cols), self.keys, self.order).withColumn(BUCKET, self.bucket())
             touched = [r[0] for r in new.select(BUCKET).distinct().collect()]

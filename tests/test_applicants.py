@@ -1,8 +1,10 @@
 import math
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from riskspark.operators.ranking import running_sums, uniform_rank
 from riskspark.plans import applicants as A
 from riskspark.sources.tables import distinct_applications
 from tests.conftest import ODD, SF
@@ -49,20 +51,15 @@ def test_stratified_split_sizes_and_independence(spark, base):
     assert sorted(rows) == sorted(again)
 
 
-def test_stratified_split_many_buckets_matches_one_bucket(spark):
-    from riskspark.operators import sampling
-    dev = A.development(distinct_applications(spark, SF))
-    one = sampling.stratified_split(dev, "application_id", "defaulted")
-    import riskspark.operators.ranking as R
-    old = R.ROWS_PER_BUCKET
-    try:
-        R.ROWS_PER_BUCKET = 50
-        from importlib import reload
-        many = reload(sampling).stratified_split(dev, "application_id", "defaulted")
-        assert sorted(one.collect()) == sorted(many.collect())
-    finally:
-        R.ROWS_PER_BUCKET = old
-        reload(sampling)
+@pytest.mark.parametrize("parts", [1, 30])
+def test_ranks_over_many_partitions_match_a_plain_window(spark, parts):
+    # one group has most rows, and another one a null name
+    df = spark.range(3000).selectExpr("id", "CASE WHEN id % 10 < 8 THEN 'a' WHEN id % 10 = 8 THEN 'b' END AS g", "(id * 7919 % 500) / 500 AS u")
+    got = uniform_rank(df, "u", "id", ["g"], parts=parts)
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy("u", "id")).cast("long"))
+    assert got.select(*want.columns).exceptAll(want).count() == 0 and got.count() == 3000
+    sums = running_sums(df, "id", ["u"], ["g"], parts=parts).groupBy("g").agg(F.round(F.max("u_cum") - F.sum("u"), 6).alias("d"))
+    assert {r.d for r in sums.collect()} == {0.0}
 
 
 @pytest.mark.parametrize("base", [SF, ODD], ids=["sf0.01", "odd"])

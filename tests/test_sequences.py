@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from riskspark.operators.sequences import sequence_scan
 
 
-@pytest.mark.parametrize("threshold", [5, 2])
-def test_hot_key_segments_match_a_plain_window(spark, threshold):
+@pytest.mark.parametrize("parts", [1, 3, 40])
+def test_hot_keys_over_many_partitions_match_a_plain_window(spark, parts):
     # made-up payments: loan 1 holds most rows, 300 of them on one day
     rows = []
     pid = 0
@@ -24,7 +24,7 @@ def test_hot_key_segments_match_a_plain_window(spark, threshold):
             pid += 1
             rows.append((loan, dt.date(2025, 2, 1) + dt.timedelta(days=d), 30_000 + pid, d - 2))
     df = spark.createDataFrame(rows, "loan_id long, paid_on date, payment_id long, days_late long").repartition(4)
-    got = sequence_scan(df, "loan_id", "paid_on", "payment_id", "days_late", lags=2, threshold=threshold)
+    got = sequence_scan(df, "loan_id", "paid_on", "payment_id", "days_late", lags=2, parts=parts)
     w = Window.partitionBy("loan_id").orderBy("paid_on", "payment_id")
     want = df.select(
         "payment_id",

@@ -91,7 +91,7 @@ def test_psi_examples(spark):
     assert psi(exp, exp, "v").first().psi == 0.0
 
 
-def test_exact_quantiles_both_paths_agree(spark, monkeypatch):
+def test_exact_quantiles_over_many_partitions(spark):
     from fractions import Fraction
 
     import numpy as np
@@ -101,8 +101,7 @@ def test_exact_quantiles_both_paths_agree(spark, monkeypatch):
     scores = V.latest_model_scores(spark, SF).filter("pd IS NOT NULL")
     probs = [Fraction(i, 10) for i in range(11)]
     fast = {(r.model_name, r.q): r.edge for r in Q.exact_quantiles(scores, "pd", ["model_name"], probs).collect()}
-    monkeypatch.setattr(Q, "SMALL_GROUP_ROWS", 0)
-    slow = {(r.model_name, r.q): r.edge for r in Q.exact_quantiles(scores, "pd", ["model_name"], probs).collect()}
+    slow = {(r.model_name, r.q): r.edge for r in Q.exact_quantiles(scores, "pd", ["model_name"], probs, parts=20).collect()}
     assert fast.keys() == slow.keys()
     for k in fast:
         assert fast[k] == slow[k]
