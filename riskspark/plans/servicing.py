@@ -457,3 +457,48 @@ SELECT CAST(d.loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_day,
 FROM d JOIN m ON m.payment_id = d.payment_id LEFT JOIN k ON k.loan_id = d.loan_id
 GROUP BY 1
 """
+
+
+# ---------------------------------------------------------- roll rates
+
+#: Delinquency statuses from the best to the worst.
+STATUSES = ("current", "early", "critical")
+
+
+def loan_roll_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans that move from one delinquency bucket to another, month by month.
+
+    A loan's bucket is the worst status of its payments in a calendar month, or
+    'none' without one.  ``share`` is the part of the loans in ``from_bucket`` in
+    ``month`` that are in ``to_bucket`` a month later; the latest month with a
+    payment has no next one and is left out.
+    """
+    payments = read_current_payments(spark, source_dir).where(F.col("paid_on").isNotNull())
+    statuses = F.array(*map(F.lit, STATUSES))
+    monthly = payments.groupBy("loan_id", month_index("paid_on").alias("_m")).agg(F.max(F.array_position(statuses, delinquency_status())).alias("_s"))
+    monthly = monthly.join(read_table(spark, source_dir, "loan_accounts").select("loan_id").distinct(), "loan_id")
+    later = Window.partitionBy("loan_id").orderBy("_m")
+    moves = monthly.select(
+        "_m", statuses[F.col("_s").cast("int") - 1].alias("from_bucket"),
+        F.when(F.lead("_m").over(later) == F.col("_m") + 1, statuses[F.lead("_s").over(later).cast("int") - 1]).otherwise(F.lit("none")).alias("to_bucket"))
+    counts = moves.groupBy("_m", "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("loans"))
+    last = counts.agg(F.max("_m").alias("_last"))
+    year, month = F.floor((F.col("_m") - 1) / 12), F.pmod(F.col("_m") - 1, F.lit(12)) + 1
+    return counts.join(F.broadcast(last), F.col("_m") < F.col("_last")).select(
+        F.format_string("%04d-%02d", year.cast("int"), month.cast("int")).alias("month"), "from_bucket", "to_bucket", "loans",
+        (F.col("loans") / F.sum("loans").over(Window.partitionBy("_m", "from_bucket"))).alias("share"))
+
+
+LOAN_ROLL_RATES_SQL = f"""
+WITH p AS (
+    SELECT loan_id, date_trunc('month', paid_on) AS m,
+           max(CASE WHEN days_late = 0 THEN 1 WHEN days_late BETWEEN 1 AND 30 THEN 2 ELSE 3 END) AS s
+    FROM ({CURRENT_PAYMENTS_SQL}) WHERE paid_on IS NOT NULL AND loan_id IN (SELECT loan_id FROM loan_accounts) GROUP BY ALL),
+t AS (
+    SELECT a.m, a.s AS f, coalesce(b.s, 0) AS t, count(*) AS loans
+    FROM p a LEFT JOIN p b ON a.loan_id = b.loan_id AND b.m = a.m + INTERVAL 1 MONTH
+    WHERE a.m < (SELECT max(m) FROM p) GROUP BY ALL)
+SELECT strftime(m, '%Y-%m') AS month, ['none', 'current', 'early', 'critical'][f + 1] AS from_bucket,
+       ['none', 'current', 'early', 'critical'][t + 1] AS to_bucket, loans, loans / sum(loans) OVER (PARTITION BY m, f) AS share
+FROM t
+"""

@@ -25,6 +25,7 @@ from riskspark.operators.metrics import (
 )
 from riskspark.operators.psi import psi, psi_status
 from riskspark.operators.quantiles import approx_quantiles, exact_quantiles
+from riskspark.operators.ranking import join_groups, running_sums
 from riskspark.plans.applicants import DEV_END, OOT_END, development_applications, feature_values
 from riskspark.plans.common import DISTINCT_APPLICATIONS_SQL, LATEST_SCORES_SQL, output_dir, write_table
 from riskspark.sources.tables import distinct_applications, read_latest_scores
@@ -423,3 +424,30 @@ def approx_score_deciles(spark: SparkSession, source_dir: str, buckets: int = 10
     probs = [i / buckets for i in range(1, buckets)]
     out = approx_quantiles(latest_model_scores(spark, source_dir), "pd", ["model_name"], probs, accuracy)
     return out.select("model_name", (F.col("q") + 1).cast("int").alias("q"), "edge")
+
+
+def score_calibration(spark: SparkSession, source_dir: str, buckets: int = 10) -> DataFrame:
+    """Observed default rate against mean PD in each score decile of every model.
+
+    Decile 1 holds the lowest PDs, and equal PDs share a decile.  ``gap`` is above 0
+    where a model understates the risk.
+    """
+    scored = scores_with_applications(spark, source_dir).where(F.col("defaulted").isNotNull() & ~F.isnan("pd"))
+    counts = scored.groupBy("model_name", "pd").agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("defaulted") == 1).alias("_bad"))
+    ranked = join_groups(running_sums(counts, "pd", ["_n"], ["model_name"]), counts.groupBy("model_name").agg(F.sum("_n").alias("_all")), ["model_name"])
+    decile = F.floor(buckets * (F.col("_n_cum") - F.col("_n")) / F.col("_all")) + 1
+    out = ranked.groupBy("model_name", decile.cast("int").alias("decile")).agg(
+        F.sum("_n").alias("rows"), F.sum("_bad").alias("defaults"), (F.sum(F.col("pd") * F.col("_n")) / F.sum("_n")).alias("mean_pd"))
+    rate = F.col("defaults") / F.col("rows")
+    return out.withColumns({"default_rate": rate, "gap": rate - F.col("mean_pd")})
+
+
+SCORE_CALIBRATION_SQL = f"""
+WITH s AS (SELECT * FROM ({_SCORED_APPS_SQL}) WHERE defaulted IS NOT NULL AND NOT isnan(pd)),
+d AS (
+    SELECT *, CAST(1 + 10 * (rank() OVER (PARTITION BY model_name ORDER BY pd) - 1) // count(*) OVER (PARTITION BY model_name) AS INTEGER) AS decile
+    FROM s)
+SELECT model_name, decile, count(*) AS rows, count(*) FILTER (defaulted = 1) AS defaults, avg(pd) AS mean_pd,
+       count(*) FILTER (defaulted = 1) / count(*) AS default_rate, count(*) FILTER (defaulted = 1) / count(*) - avg(pd) AS gap
+FROM d GROUP BY ALL
+"""
