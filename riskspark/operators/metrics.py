@@ -27,8 +27,8 @@ def score_counts(df: DataFrame, score: str, label: str, by: Sequence[str]) -> Da
 
 
 def _with_totals(counts: DataFrame, by: list[str]) -> DataFrame:
-    totals = counts.groupBy(*by).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
     cum = running_sums(counts, "_t", ["_pos", "_neg"], by=by)
+    totals = cum.groupBy(*by).agg(F.max("_pos_cum").alias("_P"), F.max("_neg_cum").alias("_N"))  # from the stored table, not the scores again
     if by:
         return join_groups(cum, totals, by)
     row = totals.first()

@@ -28,15 +28,19 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(renamed, same, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once below the shared folder and read back."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def in_order(df: DataFrame, by: Sequence[str], order: Sequence[str], parts: int | None = None) -> DataFrame:
     """``df`` written in ranges of (``by``, ``order``), with the range number in
     ``PART``.  ``parts`` defaults to what the session and adaptive execution choose."""
     columns = [F.col(c) for c in [*by, *order]]
     ranged = df.repartitionByRange(parts, *columns) if parts else df.repartitionByRange(*columns)
-    numbered = ranged.withColumn(PART, F.spark_partition_id())
-    path = run_dir(df.sparkSession, "ordered")
-    numbered.write.parquet(path)
-    return df.sparkSession.read.schema(numbered.schema).parquet(path)
+    return written(ranged.withColumn(PART, F.spark_partition_id()), "ordered")
 
 
 def uniform_rank(df: DataFrame, u: str, tie: str, by: Sequence[str] = (), name: str = "rank", parts: int | None = None) -> DataFrame:

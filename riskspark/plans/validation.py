@@ -434,7 +434,8 @@ def score_calibration(spark: SparkSession, source_dir: str, buckets: int = 10) -
     """
     scored = scores_with_applications(spark, source_dir).where(F.col("defaulted").isNotNull() & ~F.isnan("pd"))
     counts = scored.groupBy("model_name", "pd").agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("defaulted") == 1).alias("_bad"))
-    ranked = join_groups(running_sums(counts, "pd", ["_n"], ["model_name"]), counts.groupBy("model_name").agg(F.sum("_n").alias("_all")), ["model_name"])
+    ranked = running_sums(counts, "pd", ["_n"], ["model_name"])
+    ranked = join_groups(ranked, ranked.groupBy("model_name").agg(F.max("_n_cum").alias("_all")), ["model_name"])
     decile = F.floor(buckets * (F.col("_n_cum") - F.col("_n")) / F.col("_all")) + 1
     out = ranked.groupBy("model_name", decile.cast("int").alias("decile")).agg(
         F.sum("_n").alias("rows"), F.sum("_bad").alias("defaults"), (F.sum(F.col("pd") * F.col("_n")) / F.sum("_n")).alias("mean_pd"))
