@@ -134,8 +134,28 @@ def fit_points(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float, bool,
     return best[0], best[1], best[2], best[3], total_iter
 
 
+def parameter_covariance(x: np.ndarray, y: np.ndarray, b1: float, b2: float) -> np.ndarray | None:
+    """Covariance matrix of the fitted (b1, b2): squared error / (n - 2) times the
+    inverse of J'J.  None unless (b1, b2) is a minimum with invertible J'J: where
+    the error keeps falling towards an infinite parameter, a Newton step stays large."""
+    f = _curve(x, b1, b2)
+    d = f * (1.0 - f)
+    jac = np.column_stack((-d * (x - b2), d * b1))
+    size = np.sqrt((jac**2).sum(axis=0))
+    if not np.all(size > 0):
+        return None
+    unit = jac / size  # columns of length 1, so that the rank does not depend on their scale
+    if np.linalg.svd(unit, compute_uv=False)[-1] < 1e-7:
+        return None
+    inverse = np.linalg.inv(unit.T @ unit) / np.outer(size, size)
+    step = inverse @ (jac.T @ (y - f))
+    if np.any(np.abs(step) > 1e-3 * (1.0 + np.abs([b1, b2]))):
+        return None
+    return float(np.sum((y - f) ** 2)) / (len(x) - 2) * inverse
+
+
 FIT_SCHEMA = ("points long, test_points long, b1 double, b2 double, sse double, converged boolean, "
-              "iterations int, mae double, mse double, r2 double")
+              "iterations int, var_b1 double, var_b2 double, cov_b1_b2 double, mae double, mse double, r2 double")
 
 
 def _fit_group(pdf: pd.DataFrame, by: list[str]) -> pd.DataFrame:
@@ -144,12 +164,15 @@ def _fit_group(pdf: pd.DataFrame, by: list[str]) -> pd.DataFrame:
     train = usable[usable["_train"]]
     test = usable[~usable["_train"]]
     out = dict(keys, points=len(train), test_points=len(test), b1=None, b2=None, sse=None,
-               converged=False, iterations=0, mae=None, mse=None, r2=None)
+               converged=False, iterations=0, var_b1=None, var_b2=None, cov_b1_b2=None, mae=None, mse=None, r2=None)
     if len(train) >= MIN_POINTS:
         x = train["_x"].to_numpy(float)
         y = train["_y"].to_numpy(float)
         b1, b2, sse, ok, its = fit_points(x, y)
         out.update(b1=b1, b2=b2, sse=sse, converged=bool(ok), iterations=int(its))
+        cov = parameter_covariance(x, y, b1, b2)
+        if cov is not None:
+            out.update(var_b1=cov[0, 0], var_b2=cov[1, 1], cov_b1_b2=cov[0, 1])
         if len(test):
             yt = test["_y"].to_numpy(float)
             err = yt - _curve(test["_x"].to_numpy(float), b1, b2)
@@ -163,8 +186,8 @@ def _fit_group(pdf: pd.DataFrame, by: list[str]) -> pd.DataFrame:
 def fit_logistic(df: DataFrame, by: Sequence[str], x: str = "x_scaled", y: str = "y_scaled",
                  train: str | Column | None = None) -> DataFrame:
     """Per group: least-squares b1, b2 on the training points (all points
-    when ``train`` is None), the squared error, convergence and iterations,
-    and MAE, MSE and R squared on the other points.  Groups with fewer than
+    when ``train`` is None), the squared error, convergence and iterations, the
+    variances and covariance of the parameters, and MAE, MSE and R squared on the other points.  Groups with fewer than
     three training points get NULL parameters and converged false."""
     by = list(by)
     t = F.lit(True) if train is None else col(train)

@@ -60,8 +60,14 @@ def roc_points(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) ->
 def discrimination(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group: rows, positives, AUC (ties half), Gini, KS and the highest
     threshold attaining KS.  Metrics are NULL when a group lacks a class."""
+    return discrimination_of_counts(score_counts(df, score, label, by), by)
+
+
+def discrimination_of_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``discrimination`` from one row per group and distinct score: the score
+    ``_t`` and its numbers of positives ``_pos`` and negatives ``_neg``."""
     by = list(by)
-    c = _with_totals(score_counts(df, score, label, by), by)
+    c = _with_totals(counts, by)
     above = F.col("_P") - F.col("_pos_cum")
     num = (F.col("_neg").cast(_EXACT) * (F.lit(2) * above + F.col("_pos")).cast(_EXACT))
     tp = F.col("_P") - (F.col("_pos_cum") - F.col("_pos"))

@@ -3,6 +3,10 @@ reproducible splits and samples, class weights and feature histograms."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,8 @@ from riskspark.functions.columns import (
     utc_year,
 )
 from riskspark.operators.histogram import equal_width_histogram, histogram_sql
+from riskspark.operators.metrics import discrimination
+from riskspark.operators.ranking import written
 from riskspark.operators.sampling import (
     bernoulli_split as bernoulli_split_op,
     class_weights as class_weights_op,
@@ -232,3 +238,46 @@ FEATURE_HISTOGRAM_SQL = histogram_sql(
     SELECT * FROM ({_FEATURE_LONG_SQL}) WHERE sample IS NOT NULL""",
     ["feature", "sample"], 40, range_by=["feature"],
 )
+
+
+# ------------------------------------------------------ variable selection
+
+def variance_inflation(df: DataFrame, features: Sequence[str]) -> dict[str, float | None]:
+    """Per feature, 1 / (1 - R squared) of its linear fit on the others, over
+    rows that have them all.  None for a constant feature, and for every feature
+    when the others that vary are exactly collinear.
+
+    These are the diagonal of the inverse correlation matrix, so one aggregation
+    gives all fits."""
+    complete = df.select(*features).dropna()
+    means = complete.agg(*[F.avg(f).alias(f) for f in features], *[F.min(f).alias(f"_min_{f}") for f in features],
+                         *[F.max(f).alias(f"_max_{f}") for f in features]).first()
+    vary = [f for f in features if means[f] is not None and means[f"_min_{f}"] < means[f"_max_{f}"]]
+    out: dict[str, float | None] = dict.fromkeys(features)
+    if not vary:
+        return out
+    scaled = {f: (F.col(f) - F.lit(means[f])) / F.lit(means[f"_max_{f}"] - means[f"_min_{f}"]) for f in vary}
+    pairs = [(a, b) for i, a in enumerate(vary) for b in vary[i:]]
+    sums = complete.agg(*[F.sum(scaled[a] * scaled[b]) for a, b in pairs]).first()
+    products = np.zeros((len(vary), len(vary)))
+    for (a, b), value in zip(pairs, sums):
+        i, j = vary.index(a), vary.index(b)
+        products[i, j] = products[j, i] = value
+    size = np.sqrt(np.diag(products))
+    correlation = products / np.outer(size, size)
+    if np.linalg.eigvalsh(correlation)[0] > 1e-12:
+        out.update(zip(vary, np.maximum(np.diag(np.linalg.inv(correlation)), 1.0).tolist()))
+    return out
+
+
+def feature_screening(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per applicant feature of the development sample: the share of rows without
+    it, its Gini alone (negative when risk falls as it rises), and its variance
+    inflation factor."""
+    apps = written(development_applications(spark, source_dir).select("application_id", *FEATURES, "defaulted"), "feature_screening")
+    long = apps.unpivot(["application_id", "defaulted"], list(FEATURES), "feature", "value")
+    missing = long.groupBy("feature").agg(F.avg(F.col("value").isNull().cast("double")).alias("missing_share"))
+    ginis = discrimination(long.where(F.col("value").isNotNull()), "value", "defaulted", by=["feature"])
+    vif = spark.createDataFrame(list(variance_inflation(apps, FEATURES).items()), "feature string, vif double")
+    return vif.join(missing, "feature", "left").join(ginis.select("feature", "gini"), "feature", "left").select(
+        "feature", "missing_share", "gini", "vif")

@@ -57,6 +57,16 @@ def growth_curve_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     return fits.select("series_id", "points", "b1", "b2", "sse", "converged", "iterations")
 
 
+def growth_curve_covariance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How sure the fitted parameters are: their variances and covariance.  NULL
+    with fewer than 3 points, without a positive value, or without a minimum."""
+    scaled = scaled_series(spark, source_dir)
+    usable = scaled.withColumn("y_scaled", F.when(F.col("value_max") > 0, F.col("y_scaled")))
+    fits = fit_logistic(usable, ["series_id"]).drop("points")
+    sizes = scaled.groupBy("series_id").agg(F.count(F.lit(1)).alias("points"))
+    return sizes.join(fits, "series_id").select("series_id", "points", "var_b1", "var_b2", "cov_b1_b2")
+
+
 def split_flag(seed: int = SPLIT_SEED, share: float = TRAIN_SHARE):
     """True for training points: the keyed uniform of (series, period) is at most ``share``."""
     return keyed_uniform(seed, "split", "series_id", "period") <= F.lit(float(share))

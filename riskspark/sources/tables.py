@@ -65,7 +65,11 @@ def current_payments(raw: DataFrame) -> DataFrame:
 
 
 def read_current_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return current_payments(read_table(spark, base_dir, "repayments"))
+    """Current version of each payment, without ``channel`` and ``memo``.
+
+    These two are the last to settle ties between versions, so no other column
+    depends on them, and neither scan nor shuffle carries free text."""
+    return current_payments(read_table(spark, base_dir, "repayments").drop("channel", "memo"))
 
 
 # ------------------------------------------------------------------ scores
