@@ -1,13 +1,11 @@
 """Streaming jobs: repayments and score-log deliveries folded into current
-tables, with the servicing and drift reports refreshed after every
-micro-batch.  Each function runs its query over everything available and
-returns the final table; rerunning with the same ``work_dir`` resumes from
-the checkpoint and reads only new files.
-
-Derived tables are kept per key bucket like the state: a batch rewrites
-only the buckets it touched.  Reports that aggregate over all payments or
-scores are kept as per-bucket partial sums (late counts per loan and month,
-score counts per model and month), which add up exactly across buckets.
+tables, with the servicing and drift reports kept up to date.  Each function
+runs its query over everything available and returns the final table; rerunning
+with the same ``work_dir`` resumes from the checkpoint and reads only new files.
+
+A batch writes its own rows.  Reports that aggregate over all payments or scores
+are kept as counts to which a batch adds its new versions and from which it takes
+the versions that these replace.
 """
 
 from __future__ import annotations
@@ -17,55 +15,44 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.functions.columns import month_index, utc_month_label
+from riskspark.functions.columns import month_index, nan_to_null, utc_month_label
 from riskspark.plans.common import CURRENT_PAYMENTS_SQL, LATEST_SCORES_SQL, output_dir
 from riskspark.plans.ingest import validate_payments
-from riskspark.plans.servicing import LATE_DAYS, delinquency_status, vintage_from_monthly
+from riskspark.plans.servicing import LATE_DAYS, recent_status, vintage_from_monthly
 from riskspark.sources.schemas import REPAYMENTS, SCORE_LOG
 from riskspark.sources.tables import read_table, table_path
-from riskspark.streaming.upsert import BUCKET, BucketedLatestState, overwrite_buckets, run_latest_version_stream, \
-    stream_source
+from riskspark.streaming.upsert import LatestVersions, SegmentTable, run_stream, stream_source
 
 HIGH_RISK_PD = 0.20
 
 
-def _payments_state(spark: SparkSession, work_dir: str, buckets: int) -> BucketedLatestState:
-    return BucketedLatestState(spark, f"{work_dir}/payments", ["payment_id"], ["loaded_at"], REPAYMENTS, buckets)
+def _payments(spark: SparkSession, work_dir: str) -> LatestVersions:
+    return LatestVersions(spark, f"{work_dir.rstrip('/')}/payments/versions", ["payment_id"], ["loaded_at"])
 
 
-def _run(spark, source, state, on_state, max_files_per_trigger):
-    stream = stream_source(spark, source, state.schema, max_files_per_trigger)
-    query = run_latest_version_stream(stream, state, on_state)
-    query.awaitTermination()
-    return query
+def _summed(keys: list[str], sums: list[str], present: str):
+    """Merge rule: ``sums`` added up per ``keys``, without keys that have no ``present`` left."""
+    return lambda df: df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]).where(F.col(present) != 0)
 
 
 def repayments_stream_upsert(spark: SparkSession, source_dir: str, work_dir: str | None = None,
-                             source: str | None = None, max_files_per_trigger: int | None = None,
-                             buckets: int = 64) -> DataFrame:
+                             source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean current repayments kept up to date from a stream of deliveries.
 
-    The state holds the latest version of every payment, valid or not; each
-    batch re-checks the touched buckets against the loan book, so a payment
-    whose latest version is invalid is quarantined (with a reason) and absent
-    from the table."""
+    Every version is checked against the loan book as it arrives and kept with
+    the outcome, so a payment whose latest version is invalid is quarantined
+    (with a reason) and absent from the table."""
     work = output_dir(spark, "repayments_stream_upsert", work_dir)
     loans = read_table(spark, source_dir, "loan_accounts")
-    state = _payments_state(spark, work, buckets)
-
-    def refresh(staged: DataFrame, batch_id: int) -> None:
-        checked = validate_payments(staged.drop(BUCKET), loans).withColumn(BUCKET, state.bucket())
-        overwrite_buckets(checked, state.table_path("checked"))
-
-    _run(spark, source or table_path(source_dir, "repayments"), state, refresh, max_files_per_trigger)
-    checked = spark.read.parquet(state.table_path("checked"))
-    return checked.filter(F.col("reason").isNull()).select(*REPAYMENTS.fieldNames())
+    stream = stream_source(spark, source or table_path(source_dir, "repayments"), REPAYMENTS, max_files_per_trigger)
+    table = _payments(spark, work)
+    run_stream(stream, table, f"{work}/payments/progress", prepare=lambda batch: validate_payments(table.merge(batch), loans))
+    return table.read().filter(F.col("reason").isNull()).select(*REPAYMENTS.fieldNames())
 
 
 def stream_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
     """Payments whose latest version failed the checks, with the reason."""
-    checked = spark.read.parquet(f"{work_dir.rstrip('/')}/payments/checked")
-    return checked.filter(F.col("reason").isNotNull()).select(*REPAYMENTS.fieldNames(), "reason")
+    return _payments(spark, work_dir).read().filter(F.col("reason").isNotNull()).select(*REPAYMENTS.fieldNames(), "reason")
 
 
 REPAYMENTS_STREAM_UPSERT_SQL = f"""
@@ -76,58 +63,46 @@ WHERE cp.loan_id IN (SELECT loan_id FROM loan_accounts)
 """
 
 
+def monthly_changes(changes: DataFrame) -> DataFrame:
+    """Payments and late payments that come or go per (loan, payment month)."""
+    late = (F.coalesce(F.col("days_late"), F.lit(0)) > LATE_DAYS).cast("long")
+    return changes.groupBy("loan_id", month_index("paid_on").alias("_paid_m")).agg(
+        F.sum("_sign").alias("_payments"), F.sum(late * F.col("_sign")).alias("_late"))
+
+
 def vintage_streaming(spark: SparkSession, source_dir: str, work_dir: str | None = None,
-                      source: str | None = None, max_files_per_trigger: int | None = None,
-                      buckets: int = 64) -> DataFrame:
+                      source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The vintage report refreshed after every batch of repayment deliveries.
 
-    Each touched bucket's late counts per (loan, payment month) are rebuilt
-    from the current versions, so a correction leaves its old group; the
-    report is re-aggregated from these partial counts, whose size follows
-    loans x months rather than payments."""
+    It is aggregated from late counts per (loan, payment month), which a
+    correction leaves with its old version and enters with its new one."""
     work = output_dir(spark, "vintage_streaming", work_dir)
     loans = read_table(spark, source_dir, "loan_accounts")
-    state = _payments_state(spark, work, buckets)
-
-    def report() -> DataFrame:
-        partial = spark.read.parquet(state.table_path("monthly"))
-        per_month = partial.groupBy("loan_id", "_paid_m").agg(F.sum("_late").alias("_late"))
-        return vintage_from_monthly(loans, per_month).select("cohort", "age", "loans", "late", "rate_pct")
+    stream = stream_source(spark, source or table_path(source_dir, "repayments"), REPAYMENTS, max_files_per_trigger)
+    monthly = SegmentTable(spark, f"{work}/monthly", _summed(["loan_id", "_paid_m"], ["_payments", "_late"], "_payments"))
 
-    def refresh(staged: DataFrame, batch_id: int) -> None:
-        monthly = staged.groupBy(BUCKET, "loan_id", month_index("paid_on").alias("_paid_m")).agg(
-            F.count_if(F.col("days_late") > LATE_DAYS).alias("_late"))
-        overwrite_buckets(monthly, state.table_path("monthly"))
-        report().write.mode("overwrite").parquet(state.table_path("report"))
+    def report() -> None:
+        vintage_from_monthly(loans, monthly.read()).select("cohort", "age", "loans", "late", "rate_pct").write.mode(
+            "overwrite").parquet(f"{work}/report")
 
-    _run(spark, source or table_path(source_dir, "repayments"), state, refresh, max_files_per_trigger)
-    return spark.read.parquet(state.table_path("report")).orderBy("cohort", "age")
+    run_stream(stream, _payments(spark, work), f"{work}/payments/progress", lambda batch: batch.drop("channel", "memo"),
+               monthly, monthly_changes, report)
+    return spark.read.parquet(f"{work}/report").orderBy("cohort", "age")
 
 
 def payment_status_stream(spark: SparkSession, source_dir: str, since: str = "2026-03-01",
                           min_principal: float = 10000.0, work_dir: str | None = None,
-                          source: str | None = None, max_files_per_trigger: int | None = None,
-                          buckets: int = 64) -> DataFrame:
+                          source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Delinquency status of the current version of every recent payment on a
-    large enough loan, kept up to date from the repayment stream.  Every
-    current payment keeps a row with an ``in_report`` flag, so a correction
-    that moves a payment out of the report clears it too."""
+    large enough loan, from the repayment stream.  All current payments are kept,
+    so a correction can move a payment into the report or out of it."""
     work = output_dir(spark, "payment_status_stream", work_dir)
-    since_d = _dt.date.fromisoformat(since)
-    big = read_table(spark, source_dir, "loan_accounts").filter(
-        F.col("principal") > F.lit(float(min_principal))).select("loan_id", "principal")
-    state = _payments_state(spark, work, buckets)
-
-    def refresh(staged: DataFrame, batch_id: int) -> None:
-        flagged = staged.join(big, "loan_id", "left").select(
-            BUCKET, "payment_id", "loan_id", "principal", "paid_on", "days_late",
-            delinquency_status().alias("status"),
-            (F.col("principal").isNotNull() & (F.col("paid_on") >= F.lit(since_d))).alias("in_report"))
-        overwrite_buckets(flagged, state.table_path("status"))
-
-    _run(spark, source or table_path(source_dir, "repayments"), state, refresh, max_files_per_trigger)
-    status = spark.read.parquet(state.table_path("status"))
-    return status.filter("in_report").select("payment_id", "loan_id", "principal", "paid_on", "days_late", "status")
+    loans = read_table(spark, source_dir, "loan_accounts")
+    stream = stream_source(spark, source or table_path(source_dir, "repayments"), REPAYMENTS, max_files_per_trigger)
+    table = _payments(spark, work)
+    run_stream(stream, table, f"{work}/payments/progress", lambda batch: batch.drop("channel", "memo"))
+    return recent_status(loans, table.read(), since, min_principal).select(
+        "payment_id", "loan_id", "principal", "paid_on", "days_late", "status")
 
 
 PAYMENT_STATUS_STREAM_SQL = f"""
@@ -141,47 +116,41 @@ WHERE p.paid_on >= DATE '2026-03-01' AND l.principal > 10000
 """
 
 
-def drift_partials(latest: DataFrame, by: list[str], high: float = HIGH_RISK_PD) -> DataFrame:
-    """Summable score counts per (by..., model, scoring month)."""
-    scored = latest.withColumn("month", utc_month_label("scored_at"))
-    return scored.groupBy(*by, "model_name", "month").agg(
-        F.count(F.lit(1)).alias("scored"),
-        F.count_if(F.col("pd").isNull()).alias("null_pd"),
-        F.sum("pd").alias("_sum_pd"),
-        F.count(F.col("pd")).alias("_n"),
-        F.count_if(F.col("pd") > F.lit(high)).alias("_high"),
-    )
+_DRIFT_SUMS = ["scored", "null_pd", "_nan", "_sum_pd", "_high"]
+
 
+def drift_changes(changes: DataFrame, high: float = HIGH_RISK_PD) -> DataFrame:
+    """Score counts that come or go per (model, scoring month).  NaN is counted
+    apart from the sum, which could not lose it again."""
+    sign, pd = F.col("_sign"), F.col("pd")
+    return changes.groupBy("model_name", utc_month_label("scored_at").alias("month")).agg(
+        F.sum(sign).alias("scored"),
+        F.sum(pd.isNull().cast("long") * sign).alias("null_pd"),
+        F.sum(F.coalesce(F.isnan(pd), F.lit(False)).cast("long") * sign).alias("_nan"),
+        F.sum(F.coalesce(nan_to_null("pd"), F.lit(0.0)) * sign).alias("_sum_pd"),
+        F.sum(F.coalesce(pd > F.lit(high), F.lit(False)).cast("long") * sign).alias("_high"))
 
-def drift_summary(partials: DataFrame) -> DataFrame:
-    """Per model and month: rows, failed scorings, mean PD and the share of
-    PDs above the high-risk level, from partial counts."""
-    agg = partials.groupBy("model_name", "month").agg(
-        F.sum("scored").alias("scored"), F.sum("null_pd").alias("null_pd"),
-        F.sum("_sum_pd").alias("_sum_pd"), F.sum("_n").alias("_n"), F.sum("_high").alias("_high"))
-    return agg.select(
-        "model_name", "month", F.col("scored").cast("long"), F.col("null_pd").cast("long"),
-        F.when(F.col("_n") > 0, F.col("_sum_pd") / F.col("_n")).alias("mean_pd"),
-        F.when(F.col("_n") > 0, F.col("_high") / F.col("_n")).alias("high_share"))
+
+def drift_summary(counts: DataFrame) -> DataFrame:
+    """Per model and month: rows, failed scorings, mean PD and the share of PDs
+    above the high-risk level."""
+    n = F.col("scored") - F.col("null_pd")
+    total = F.when(F.col("_nan") > 0, F.lit(float("nan"))).otherwise(F.col("_sum_pd"))
+    return counts.select("model_name", "month", F.col("scored").cast("long"), F.col("null_pd").cast("long"),
+                         F.when(n > 0, total / n).alias("mean_pd"), F.when(n > 0, F.col("_high") / n).alias("high_share"))
 
 
 def score_drift_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None,
-                       source: str | None = None, max_files_per_trigger: int | None = None,
-                       buckets: int = 64) -> DataFrame:
+                       source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Monthly per-model score counts, mean PD and high-risk share, kept up to
     date from the score log stream; a re-score replaces the earlier score and
     moves the application to the month of its new score."""
     work = output_dir(spark, "score_drift_stream", work_dir)
-    state = BucketedLatestState(spark, f"{work}/scores", ["application_id", "model_name"],
-                                ["scored_at", "score_id"], SCORE_LOG, buckets)
-
-    def refresh(staged: DataFrame, batch_id: int) -> None:
-        overwrite_buckets(drift_partials(staged, [BUCKET]), state.table_path("partials"))
-        drift_summary(spark.read.parquet(state.table_path("partials"))).write.mode("overwrite").parquet(
-            state.table_path("drift"))
-
-    _run(spark, source or table_path(source_dir, "score_log"), state, refresh, max_files_per_trigger)
-    return spark.read.parquet(state.table_path("drift"))
+    stream = stream_source(spark, source or table_path(source_dir, "score_log"), SCORE_LOG, max_files_per_trigger)
+    scores = LatestVersions(spark, f"{work}/scores/versions", ["application_id", "model_name"], ["scored_at", "score_id"])
+    monthly = SegmentTable(spark, f"{work}/monthly", _summed(["model_name", "month"], _DRIFT_SUMS, "scored"))
+    run_stream(stream, scores, f"{work}/scores/progress", counts=monthly, count=drift_changes)
+    return drift_summary(monthly.read())
 
 
 SCORE_DRIFT_STREAM_SQL = f"""

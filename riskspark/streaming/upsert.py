@@ -1,37 +1,32 @@
-"""Keep the latest version of every key of a stream in a bucketed state table.
-
-``readStream`` delivers the rows; ``foreachBatch`` folds each micro-batch
-into the state.  The state is a Parquet table partitioned by a hash bucket
-of the key, so a batch touches only the buckets of the keys it carries:
-
-1. the batch is reduced to its latest version per key (exact copies
-   collapse) and its buckets are listed (at most ``buckets`` values);
-2. the touched buckets of the state are read (partition pruning), merged
-   with the batch by "latest version wins", and written to a staging folder
-   for this batch, which is then recorded in a small log;
-3. the staged buckets replace the state's buckets with a dynamic partition
-   overwrite, and derived tables are refreshed from the staged rows in the
-   same way, bucket by bucket.
-
-Restarts are exact.  Structured Streaming replays an unfinished batch with
-the same id and rows; if its staging was recorded, the replay repeats only
-step 3 from the staged rows, so a bucket replaced half-way is completed
-rather than merged twice.  "Latest version wins" does not depend on arrival
-order, so the final tables do not depend on batch boundaries either.
+"""Tables that a stream keeps current by writing only what each micro-batch brings.
+
+A ``SegmentTable`` is a list of Parquet folders.  Every batch adds one; reading
+merges the rows of all by a rule that may be applied in any grouping, such as
+"latest version wins" or "sum by key".  A folder is merged with later ones when
+these have grown to half its rows, so there are few folders at any size, and over
+time a row is rewritten a number of times that grows with the logarithm of the
+table only.
+
+Restarts are exact.  A small manifest names, per batch, the folders that count.
+Structured Streaming replays an unfinished batch with the same id and rows: a
+table whose manifest has that id leaves it out, and a folder that no manifest
+names is never read.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from riskspark.operators.dedup import latest_by
 
-BUCKET = "key_bucket"
+MANIFEST = "batch_id long, segments array<struct<name: string, rows: long>>"
 
 
 def stream_source(spark: SparkSession, path: str, schema: StructType,
@@ -46,107 +41,104 @@ def stream_source(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
-def overwrite_buckets(df: DataFrame, path: str) -> None:
-    """Replace the buckets present in ``df`` under ``path``, keep the others."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+class SegmentTable:
+    """Rows in ``path``, merged by ``merge``, a function of a DataFrame for which
+    merging parts first gives the same rows as merging everything at once."""
 
-
-class BucketedLatestState:
-    """Latest version per key, partitioned by ``pmod(xxhash64(keys), buckets)``."""
-
-    def __init__(self, spark: SparkSession, work_dir: str, keys: Sequence[str], order: Sequence[str],
-                 schema: StructType, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]):
         self.spark = spark
-        self.work_dir = work_dir.rstrip("/")
-        self.keys = list(keys)
-        self.order = list(order)
-        self.schema = schema
-        self.buckets = buckets
-
-    @property
-    def checkpoint_dir(self) -> str:
-        return f"{self.work_dir}/checkpoint"
-
-    @property
-    def state_path(self) -> str:
-        return f"{self.work_dir}/state"
+        self.path = path.rstrip("/")
+        self.merge = merge
+        self.batch_id, self.segments = self._last_manifest()
 
-    def table_path(self, name: str) -> str:
-        return f"{self.work_dir}/{name}"
-
-    def bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def _bucketed_schema(self) -> StructType:
-        return StructType([*self.schema.fields, StructField(BUCKET, IntegerType(), True)])
-
-    def _log(self, name: str) -> DataFrame | None:
+    def _last_manifest(self) -> tuple[int, list[tuple[str, int]]]:
         try:
-            return self.spark.read.parquet(f"{self.work_dir}/{name}")
+            last = self.spark.read.schema(MANIFEST).parquet(f"{self.path}/manifest").agg(
+                F.max_by(F.struct("batch_id", "segments"), "batch_id")).first()[0]
         except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":  # the log is created by the first batch
+            if e.getCondition() != "PATH_NOT_FOUND":  # the first batch creates the manifest
                 raise
-            return None
+            return -1, []
+        return last["batch_id"], [(s["name"], s["rows"]) for s in last["segments"]]
 
-    def _check_buckets(self) -> None:
-        """Keys keep their bucket, so the number of buckets is settled by the first batch."""
-        layout = self._log("layout")
-        if layout is None:
-            self.spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.parquet(f"{self.work_dir}/layout")
-        elif (kept := layout.first()[0]) != self.buckets:
-            raise ValueError(f"the state in {self.work_dir} has {kept} buckets, not {self.buckets}")
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/segments/{name}"
 
-    def _staged(self, batch_id: int) -> bool:
-        log = self._log("staged")
-        return log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+    def stage(self, df: DataFrame) -> str:
+        """Write ``df`` to a new folder that does not count yet; returns its name."""
+        name = uuid.uuid4().hex
+        df.write.parquet(self._folder(name))
+        return name
 
-    def _record(self, name: str, batch_id: int) -> None:
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("append").parquet(
-            f"{self.work_dir}/{name}")
+    def segment(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self._folder(name))
+
+    def rows(self) -> DataFrame | None:
+        """The unmerged rows of all folders that count, None before the first."""
+        parts = [self.segment(name) for name, _ in self.segments]
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
     def read(self) -> DataFrame:
-        """The whole state with its bucket column."""
-        if self._log("staged") is None:
-            return self.spark.createDataFrame([], self._bucketed_schema())
-        return self.spark.read.schema(self._bucketed_schema()).parquet(self.state_path)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
-        """Fold one micro-batch in; returns the merged rows of the touched
-        buckets (with ``key_bucket``), or None for an empty batch."""
-        cols = [f.name for f in self.schema.fields]
-        stage = f"{self.work_dir}/staging/b{batch_id:09d}"
-        self._check_buckets()
-        if not self._staged(batch_id):
-            new = latest_by(batch.select(*cols), self.keys, self.order).withColumn(BUCKET, self.bucket())
-            touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
-            if not touched:
-                return None
-            old = self.read().filter(F.col(BUCKET).isin(touched)).select(*cols)
-            merged = latest_by(old.unionByName(new.select(*cols)), self.keys, self.order)
-            merged.withColumn(BUCKET, self.bucket()).write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
-            self._record("staged", batch_id)
-        staged = self.spark.read.schema(self._bucketed_schema()).parquet(stage)
-        overwrite_buckets(staged, self.state_path)
-        return staged
-
-    def finish(self, batch_id: int) -> None:
-        self._record("done", batch_id)
-
-
-def run_latest_version_stream(stream: DataFrame, state: BucketedLatestState,
-                              on_state: Callable[[DataFrame, int], None] | None = None,
-                              available_now: bool = True):
-    """Start the stream; after every non-empty micro-batch, ``on_state`` gets
-    the merged rows of the touched buckets to refresh derived tables.  With
-    ``available_now`` the query consumes what is there and stops."""
+        rows = self.rows()
+        if rows is None:
+            raise ValueError(f"no batch has been written to {self.path}")
+        return self.merge(rows)
+
+    def commit(self, name: str, batch_id: int) -> None:
+        """Let a staged folder count as ``batch_id``, merged with earlier ones that
+        are not at least twice as large as all that follow them."""
+        kept = [*self.segments, (name, self.segment(name).count())]
+        tail, first = 0, len(kept) - 1
+        for i in range(len(kept) - 1, -1, -1):
+            if kept[i][1] < 2 * tail:
+                first = i
+            tail += kept[i][1]
+        if first < len(kept) - 1:
+            parts = reduce(DataFrame.unionByName, [self.segment(n) for n, _ in kept[first:]])
+            merged = self.stage(self.merge(parts))
+            kept = [*kept[:first], (merged, self.segment(merged).count())]
+        self.spark.createDataFrame([(batch_id, kept)], MANIFEST).coalesce(1).write.mode("append").parquet(f"{self.path}/manifest")
+        self.batch_id, self.segments = batch_id, kept
+
+
+class LatestVersions(SegmentTable):
+    """The latest version of every key: greatest by ``order``, then by the other
+    columns in table order."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]):
+        self.keys = list(keys)
+        super().__init__(spark, path, lambda df: latest_by(df, keys, order))
+
+    def changes(self, name: str) -> DataFrame:
+        """What a staged folder changes: the versions that now hold for its keys with
+        ``_sign`` 1, and those that held before with -1."""
+        new = self.segment(name)
+        rows = self.rows()
+        if rows is None:
+            return new.withColumn("_sign", F.lit(1))
+        before = self.merge(rows.join(new.select(*self.keys), self.keys, "left_semi").select(*new.columns))
+        after = self.merge(before.unionByName(new))
+        return after.withColumn("_sign", F.lit(1)).unionByName(before.withColumn("_sign", F.lit(-1)))
+
+
+def run_stream(stream: DataFrame, table: LatestVersions, checkpoint_dir: str,
+               prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+               counts: SegmentTable | None = None, count: Callable[[DataFrame], DataFrame] | None = None,
+               after_batch: Callable[[], None] | None = None) -> None:
+    """Consume what ``stream`` has and stop; a later call goes on from there.
+
+    ``prepare`` makes the rows of ``table`` from a batch.  ``counts`` keeps what
+    ``count`` sums up from the signed changes.  It is committed before ``table``,
+    so a replayed batch still finds the versions from before it."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        staged = state.apply(batch, batch_id)
-        if staged is not None and on_state is not None:
-            on_state(staged, batch_id)
-        state.finish(batch_id)
-
-    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", state.checkpoint_dir)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+        if batch_id > table.batch_id:
+            staged = table.stage(table.merge(prepare(batch)))
+            if counts is not None and batch_id > counts.batch_id:
+                counts.commit(counts.stage(count(table.changes(staged))), batch_id)
+            table.commit(staged, batch_id)
+        if after_batch is not None:
+            after_batch()
+
+    stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir).trigger(
+        availableNow=True).start().awaitTermination()

@@ -1,10 +1,14 @@
+import os
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskspark.plans.servicing import VINTAGE_REPORT_SQL
+from riskspark.sources.schemas import REPAYMENTS
+from riskspark.sources.tables import current_payments
 from riskspark.streaming import jobs as S
+from riskspark.streaming.upsert import LatestVersions, SegmentTable
 from tests.conftest import ODD, SF
 from tests.oracle import assert_matches
 
@@ -50,25 +54,53 @@ def test_restart_resumes_without_loss_or_repeats(spark, tmp_path):
     assert upsert.groupBy("payment_id").count().filter("count > 1").count() == 0
 
 
-def test_replayed_batch_changes_nothing(spark, tmp_path):
-    from riskspark.sources.schemas import REPAYMENTS
-    from riskspark.streaming.upsert import BucketedLatestState
+def _versions(spark, path):
+    return LatestVersions(spark, str(path), ["payment_id"], ["loaded_at"])
+
 
+def test_replayed_batch_changes_nothing(spark, tmp_path):
     raw = spark.read.schema(REPAYMENTS).parquet(f"{ODD}/repayments.parquet")
-    first = raw.filter(F.year("loaded_at") < 2024)
-    rest = raw.filter(F.year("loaded_at") >= 2024)
-    state = BucketedLatestState(spark, str(tmp_path / "state"), ["payment_id"], ["loaded_at"], REPAYMENTS, buckets=8)
-    state.apply(first, 0)
-    state.finish(0)
-    state.apply(rest, 1)
-    # a restart replays batch 1 after its staging was recorded
-    state.apply(rest, 1)
-    state.finish(1)
-    got = state.read().drop("key_bucket")
-    from riskspark.sources.tables import current_payments
+    table = _versions(spark, tmp_path / "t")
+    counts = SegmentTable(spark, str(tmp_path / "c"), S._summed(["loan_id", "_paid_m"], ["_payments", "_late"], "_payments"))
+    table.commit(table.stage(table.merge(raw.where(F.year("loaded_at") < 2024))), 0)
+    counts.commit(counts.stage(S.monthly_changes(table.read().withColumn("_sign", F.lit(1)))), 0)
+    staged = table.stage(table.merge(raw.where(F.year("loaded_at") >= 2024)))
+    counts.commit(counts.stage(S.monthly_changes(table.changes(staged))), 1)
+    # Stopped before the versions counted: a new process finds the counts done and the versions not.
+    table, again = _versions(spark, tmp_path / "t"), SegmentTable(spark, counts.path, counts.merge)
+    assert (table.batch_id, again.batch_id) == (0, 1)
+    table.commit(table.stage(table.merge(raw.where(F.year("loaded_at") >= 2024))), 1)
     want = current_payments(raw)
-    assert got.count() == want.count()
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    got = _versions(spark, tmp_path / "t").read()
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    sums = S.monthly_changes(want.withColumn("_sign", F.lit(1)))
+    assert again.read().exceptAll(sums).count() == 0 and sums.exceptAll(again.read()).count() == 0
+
+
+def test_small_batches_write_little_and_leave_few_folders(spark, tmp_path):
+    table = _versions(spark, tmp_path / "t")
+    rows = spark.range(5000).selectExpr("id AS payment_id", "0 AS loaded_at", "id AS paid")
+    table.commit(table.stage(rows), 0)
+    large = table.segments[0]
+    for n in range(1, 9):
+        table.commit(table.stage(rows.where(f"payment_id % 1000 = {n}").withColumn("loaded_at", F.lit(n))), n)
+        assert table.segments[0] == large and len(table.segments) <= 4
+    assert table.read().where("loaded_at > 0").count() == 40 and table.read().count() == 5000
+    table.commit(table.stage(rows.withColumn("loaded_at", F.lit(9))), 9)
+    assert [n for _, n in table.segments] == [5000]
+
+
+def test_an_unreadable_manifest_stops_the_stream(spark, tmp_path):
+    work = _work(tmp_path)
+    S.repayments_stream_upsert(spark, ODD, work_dir=work)
+    manifest = f"{work}/payments/versions/manifest"
+    for name in os.listdir(manifest):
+        if name.endswith(".parquet"):
+            with open(f"{manifest}/{name}", "wb") as f:  # damaged on purpose
+                f.write(b"not a table")
+            os.remove(f"{manifest}/.{name}.crc")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        S.repayments_stream_upsert(spark, ODD, work_dir=work)
 
 
 def test_stream_quarantine_accounts_for_every_payment(spark, tmp_path):
