@@ -6,7 +6,7 @@ from riskspark.plans import provisioning as P
 from riskspark.plans import servicing as S
 from riskspark.plans import validation as V
 from riskspark.functions.integers import is_digit_string
-from riskspark.streaming.upsert import BucketedLatestState
+from riskspark.streaming.upsert import LatestVersions
 from tests.conftest import ODD, SF
 from tests.oracle import assert_matches
 
@@ -28,14 +28,13 @@ def test_edge_rows_of_shared_operators(spark):
     assert rows == {"a": (1, False), "b": (1, True), None: (1, False)}
 
 
-def test_stream_state_refuses_other_buckets_and_damaged_logs(spark, tmp_path):
+def test_damaged_manifests_of_stream_tables_are_not_taken_for_new_ones(spark, tmp_path):
     rows = spark.createDataFrame([(k, 1) for k in range(50)], "id long, version int")
-    state = lambda n: BucketedLatestState(spark, str(tmp_path / "s"), ["id"], ["version"], rows.schema, buckets=n)
-    state(4).apply(rows, 0)
-    with pytest.raises(ValueError):
-        state(8).apply(rows, 1)
-    assert state(4).read().count() == 50
-    for log in (tmp_path / "s" / "staged").glob("*.parquet"):
-        log.write_bytes(b"damaged for the test")
+    table = lambda: LatestVersions(spark, str(tmp_path / "s"), ["id"], ["version"])
+    first = table()
+    first.commit(first.stage(rows), 0)
+    assert table().read().count() == 50
+    for manifest in (tmp_path / "s" / "manifest").glob("*.parquet"):
+        manifest.write_bytes(b"damaged for the test")
     with pytest.raises(Exception):
-        state(4).apply(rows.limit(1), 2)
+        table()
