@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 import tiktoken
@@ -10,6 +11,9 @@ from tokenizers import Tokenizer
 
 #: How the byte-level tokenizers split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: ``tiktoken`` keeps a step on its stack for each character of white space and fails at a million in a row.
+LONG_SPACE = 100_000
+SPACE_RUN = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
 
 
 class CorpusTokenizer:
@@ -29,6 +33,6 @@ class CorpusTokenizer:
         self.merge = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        if any(token in text for token in self.added):
+        if any(token in text for token in self.added) or len(text) >= LONG_SPACE and SPACE_RUN.search(text):
             return np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return np.array(self.merge.encode_ordinary(text), "<u4").tobytes()

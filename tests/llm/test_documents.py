@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from riskspark.llm import decontamination, packing, quality_model, quality_rules, repeats, sharding, simhash
+from riskspark.llm import decontamination, packing, quality_model, quality_rules, repeats, sharding, simhash, tokens
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = ["the", "of", "é", "and ", "tion", "Er", "\n", "漢字", "in", "a,", "12", "\t", "#*"]
@@ -143,6 +143,12 @@ def test_packed_pieces_are_the_documents(docs, rows):
     assert all(once[key] == k for key, k in want.items() if len(key[1]) < 1024)
 
 
+def test_very_long_white_space_is_encoded():
+    text = "a" + " " * 1_100_000 + "b \n" + "\n" * 1_100_000
+    ids = np.frombuffer(tokens.CorpusTokenizer(TOKENIZER).encode(text), "<u4")
+    assert ids.tolist() == Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
+
+
 def test_packing_plan_uses_every_piece_and_few_sequences():
     rng = random.Random(5)
     counts = Counter(rng.choice([rng.randint(1, 1024), rng.randint(1, 200)]) for _ in range(5000))
