@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,15 +27,21 @@ from riskspark.llm.stored import stored
 MIN_PAGES = 10
 
 #: Elements without text for readers of the page.
-UNREAD = frozenset("head script style template noscript iframe object svg math canvas audio video select textarea button".split())
+UNREAD = frozenset("script style template noscript iframe object svg math canvas audio video select textarea button".split())
 #: Elements that hold something else than the main text.
 ASIDE = frozenset("nav aside footer form menu dialog".split())
-#: Words of a class, id or role that say the same.
+#: Words that say the same when a class, id or role consists of them.
 ASIDE_WORDS = frozenset("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer menu nav
     navbar navigation newsletter notice notices popup promo promoted related respond share sharing sidebar signup social sponsor sponsored subscribe
     complementary contentinfo search""".split())
+#: Words that may come before and after these in a name.  With any other, as in "no-sidebar" or "comments-open", a name says something else.
+BEFORE = "site page main post entry article primary secondary top bottom global mobile widget"
+AFTER = "area bar block body box button buttons container form inner item items links list panel section slot text title unit widget wrap wrapper"
+ASIDE_NAME = re.compile("(?:(?:{})-)*(?:{aside})(?:-(?:{aside}))*(?:-(?:{}))*".format(*(w.replace(" ", "|") for w in (BEFORE, AFTER)), aside="|".join(sorted(ASIDE_WORDS))))
 #: Elements that hold the main text of a page.
 MAIN = frozenset(["article", "main"])
+#: A form around one of these holds the page rather than fields to fill in.
+PAGE_PARTS = MAIN | frozenset("nav header footer aside h1".split())
 #: Elements large enough to be a piece of template by themselves.
 CONTAINERS = frozenset("div section ul ol dl table header figure details fieldset".split())
 #: Elements within a line; all others begin a new block.
@@ -43,32 +52,76 @@ RAW_TEXT = frozenset("script style textarea title noscript iframe".split())
 OPEN_ENDED = {"li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "tr": frozenset(["tr"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"])}
 
 MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z))""", re.DOTALL)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+HEADING = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements whose classes mark the parts of program text.
+CODE = frozenset(["pre", "code", "samp", "kbd"])
 WORDS = re.compile(r"[A-Za-z]+")
 #: White space, no-break spaces included.
 SPACES = re.compile(r"\s+")
 
 
+@lru_cache(1 << 16)
+def _says_aside(names: str) -> bool:
+    return any(ASIDE_NAME.fullmatch("-".join(WORDS.findall(name.lower()))) for name in names.split())
+
+
+def _named_aside(tag: str, attributes: str) -> bool:
+    """Whether a class, id or role says that the element is not main text.  Ids of
+    headings and inline elements are often made of their text, so they do not count."""
+    counted = ("class", "role") if tag in INLINE or tag in HEADING else ("class", "role", "id")
+    return any(m[1].lower() in counted and _says_aside(m[m.lastindex]) for m in ATTRIBUTE.finditer(attributes))
+
+
+@dataclass(slots=True)
+class _Element:
+    tag: str
+    start: int
+    up: _Element | None
+    dropped: bool
+    main: bool
+    first: int  # piece
+    end: int = 0
+    last: int = 0
+    gone: bool = False  # dropped, or in an element that is
+
+
+def _inherit(elements: list[_Element]) -> None:
+    for element in elements:
+        element.gone = element.dropped or element.up is not None and element.up.gone
+
+
 def page_pieces(page: str) -> list[tuple[str, list[int]]]:
     """Readable text in page order, in pieces with the hashes of the containers
-    around each.  A page with an article keeps only what is in it."""
-    pieces, in_main = [], []
-    stack: list[list] = []  # tag, where it starts, whether it is dropped, whether it is in the main text, first piece
-    at = 0
+    around each.  A page with an article keeps only what is in it.
+
+    The longest article or main element is the page's own and stays, whatever it or
+    what surrounds it is called, unless it is a mere teaser beside a longer text.
+    Other articles can be comments and go with the elements around them.
+    """
+    texts: list[tuple[str, _Element | None]] = []
+    elements: list[_Element] = []
+    stack: list[_Element] = []
+    at = size = code = 0
+    own, longest = None, 0
 
     def text(raw: str) -> None:
-        if raw and not (stack and stack[-1][2]):
-            pieces.append((html.unescape(raw) if "&" in raw else raw, []))
-            in_main.append(bool(stack) and stack[-1][3])
+        nonlocal size
+        if raw:
+            texts.append((html.unescape(raw) if "&" in raw else raw, stack[-1] if stack else None))
+            size += len(raw)
 
-    def close(depth: int, end: int) -> None:
+    def close(depth: int, end: int, ended: bool = False) -> None:
+        nonlocal own, longest
         while len(stack) > depth:
-            tag, start, dropped, _, first = stack.pop()
-            if tag in CONTAINERS and not dropped and first < len(pieces):
-                key = xxh3_64_intdigest(page[start:end]) - (1 << 63)
-                for _, around in pieces[first:]:
-                    around.append(key)
-
+            element = stack.pop()
+            element.end, element.last = end, len(texts)
+            if (element.tag in INLINE or element.tag in HEADING) and not (ended and len(stack) == depth):
+                element.dropped = False  # without its end tag it would take all that follows
+            if element.tag in MAIN and (length := size - sizes.pop()) >= longest:
+                own, longest = element, length
+
+    sizes: list[int] = []  # text before each open article or main element
     while found := MARKUP.search(page, at):
         text(page[at : found.start()])
         at = found.end()
@@ -78,28 +131,62 @@ def page_pieces(page: str) -> list[tuple[str, list[int]]]:
         if tag not in INLINE:
             text(" ")
         if found[1]:
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
+            code -= tag in CODE and code > 0
+            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k].tag == tag), None)
             if depth is not None:
-                close(depth, at)
+                close(depth, at, True)
             continue
         if tag in VOID or found[3].endswith("/") and tag not in RAW_TEXT:
             continue
-        if stack and stack[-1][0] in OPEN_ENDED and tag in OPEN_ENDED[stack[-1][0]]:
+        if stack and stack[-1].tag in OPEN_ENDED and tag in OPEN_ENDED[stack[-1].tag]:
             close(len(stack) - 1, found.start())
         if tag in RAW_TEXT:
             end = re.compile(f"</{tag}[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if tag in INLINE or tag == "p" or re.fullmatch("h[1-6]", tag):
+        code += tag in CODE
+        if tag in PAGE_PARTS:
+            for element in stack:
+                element.dropped &= element.tag != "form"
+        if tag not in INLINE and tag not in UNREAD:  # a new block ends an open paragraph
+            depth = len(stack)
+            while depth and stack[depth - 1].tag in INLINE:
+                depth -= 1
+            if depth and stack[depth - 1].tag == "p":
+                close(depth - 1, found.start())
+        named = bool(found[3]) and not code and tag not in ("html", "body") and _named_aside(tag, found[3])
+        light = tag in INLINE or tag == "p" or tag in HEADING
+        if light and not named and not (stack and (stack[-1].tag in INLINE or stack[-1].tag == "p" or stack[-1].tag in HEADING)):
             continue  # these need no nesting: their text belongs to the element around them
-        up = stack[-1] if stack else [None, 0, False, False, 0]
-        main = up[3] or tag in MAIN
-        names = {w.lower() for m in NAMES.finditer(found[3]) for w in WORDS.findall(m[m.lastindex])} if found[3] and tag not in ("html", "body") else set()
-        dropped = up[2] or tag in UNREAD or tag in ASIDE or (tag == "header" and not main) or not names.isdisjoint(ASIDE_WORDS)
-        stack.append([tag, found.start(), dropped, main, len(pieces)])
+        up = stack[-1] if stack else None
+        main = tag in MAIN or up is not None and up.main
+        dropped = tag in UNREAD or tag in ASIDE or (tag == "header" and not main) or named
+        stack.append(_Element(tag, found.start(), up, dropped, main, len(texts)))
+        elements.append(stack[-1])
+        if tag in MAIN:
+            sizes.append(size)
     text(page[at:])
     close(0, len(page))
-    return [piece for piece, main in zip(pieces, in_main, strict=True) if main] if any(in_main) else pieces
+
+    if own:
+        own.dropped = False
+    _inherit(elements)
+    if own and own.gone and longest >= sum(len(t) for t, element in texts if not (element and element.gone)):
+        while own:
+            own.dropped = own.tag in UNREAD
+            own = own.up
+        _inherit(elements)
+    kept = [k for k, (_, element) in enumerate(texts) if not (element and element.gone)]
+    kept = [k for k in kept if texts[k][1] and texts[k][1].main] or kept
+    around: list[list[int]] = [[] for _ in kept]
+    for element in elements:
+        if element.tag in CONTAINERS and not element.gone:
+            first, last = bisect_left(kept, element.first), bisect_left(kept, element.last)
+            if first < last:
+                key = xxh3_64_intdigest(page[element.start : element.end]) - (1 << 63)
+                for own_keys in around[first:last]:
+                    own_keys.append(key)
+    return [(texts[k][0], keys) for k, keys in zip(kept, around, strict=True)]
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_pages: int = MIN_PAGES) -> DataFrame:

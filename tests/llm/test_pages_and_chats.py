@@ -30,6 +30,23 @@ def test_article_without_what_surrounds_it():
         html_text.page_pieces(odd)
 
 
+def test_names_and_forms_do_not_hide_the_article():
+    read = lambda page: html_text.SPACES.sub(" ", "".join(t for t, _ in html_text.page_pieces(page))).strip()
+    for page in ('<div class="content no-sidebar"><article>Story</article></div>', '<main class="has-sidebar">Story</main>', '<article class="post comments-open">Story</article>',
+                 "<form><nav>menu</nav><article>Story</article></form>", "<form><h1>Story</h1></form>", '<div class="sidebar"><article>Story</article></div>',
+                 '<article class="notice">Story</article>', '<article>Story</article><div class="comment-list"><article>first</article></div>',
+                 "<aside><article>more</article></aside><div>Story</div>"):
+        assert read(page) == "Story", page
+
+
+def test_named_paragraphs_headings_and_inline_elements_go():
+    read = lambda page: html_text.SPACES.sub(" ", "".join(t for t, _ in html_text.page_pieces(f"<article>{page}</article>"))).strip()
+    assert read('a<p class="ad"><b>buy<p>b<p class="cookie-notice">ok?</p>c<h2 class="related">more</h2>d') == "a b c d"
+    assert read('a <span class="ad">1<span>2</span>3</span>b<a class="promo"><h3>4</h3><p>5</p></a>') == "a b"
+    # ids made of a heading's text, a link's address, program text and a missing end tag
+    assert read('<h2 id="search">a</h2><a href="?id=search">b</a><pre><i class="comment"># c</i></pre><b class="ad">d<p>e') == "a b # c d e"
+
+
 def test_longest_url_rule_decides(spark):
     rules = [url_rules.Rule(*r) for r in (("allow", "org"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/"))]
     want = {
