@@ -1,8 +1,8 @@
 """The main text of web pages, with each site's template removed.
 
 Every element subtree that could be part of a template is hashed.  Spark counts
-on how many pages of a host each hash occurs, and subtrees found on many of them
-are deleted.  Elements that say what they are (navigation, forms, adverts) go in
+on how many different pages of a host each hash occurs, and subtrees found on many
+of them, and on a good share of all, are deleted.  Elements that say what they are (navigation, forms, adverts) go in
 any case, so that hosts with few pages are cleaned as well.
 """
 
@@ -23,8 +23,10 @@ from xxhash import xxh3_64_intdigest
 
 from riskspark.llm.stored import stored
 
-#: A subtree is part of a template when at least so many pages of its host have it.
+#: A subtree is part of a template when at least so many different pages of its host have it.
 MIN_PAGES = 10
+#: They must also be this share of the host's different pages, which leaves room for a few kinds of pages with a template each.
+MIN_SHARE = 0.2
 
 #: Elements without text for readers of the page.
 UNREAD = frozenset("script style template noscript iframe object svg math canvas audio video select textarea button".split())
@@ -189,35 +191,40 @@ def page_pieces(page: str) -> list[tuple[str, list[int]]]:
     return [(texts[k][0], keys) for k, keys in zip(kept, around, strict=True)]
 
 
-def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_pages: int = MIN_PAGES) -> DataFrame:
+def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """(``id_col``, ``url_col``, text) for each row of ``pages``.
 
     Character references are decoded, white space within and between blocks is one
     space.  A null or empty page has an empty text.  Repeated rows return as often
-    as they come, but count as one page.  Pages with a null URL share a host.
+    as they come.  Pages of a host with equal text, such as copies under several
+    addresses, count as one page.  Pages with a null URL share a host.
     """
     kinds = [f"`{c}` {pages.schema[c].dataType.simpleString()}" for c in (id_col, url_col)]
-    schema = StructType.fromDDL(", ".join(kinds) + ", text string, pieces array<struct<text: string, around: array<long>>>")
+    schema = StructType.fromDDL(", ".join(kinds) + ", text string, pieces array<struct<text: string, around: array<long>>>, content long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))]))
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                part, texts, open_ = batch.slice(at, 256), [], []
+                part, texts, open_, contents = batch.slice(at, 256), [], [], []
                 for page in part.column(2).to_pylist():
                     pieces = page_pieces(page or "")
                     sure = not any(around for _, around in pieces)
-                    texts.append(SPACES.sub(" ", "".join(t for t, _ in pieces)).strip(" ") if sure else None)
+                    text = SPACES.sub(" ", "".join(t for t, _ in pieces)).strip(" ")
+                    contents.append(xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63))
+                    texts.append(text if sure else None)
                     open_.append(None if sure else [{"text": t, "around": a} for t, a in pieces])
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string()), pa.array(open_, kind)], names=schema.names)
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string()), pa.array(open_, kind), pa.array(contents, pa.int64())], names=schema.names)
 
     parsed = pages.select(id_col, url_col, F.col(html_col).cast("string")).mapInArrow(run, schema)
     parsed = stored(parsed.withColumn("row", F.monotonically_increasing_id()), "page_pieces")
-    # only pages with undecided containers take part in the counting
+    host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"://([^/?#]*)", 1)).alias("host")
+    # pages without containers have no subtrees to count, but are pages of their host
+    n_pages = parsed.select(host, "content").distinct().groupBy("host").agg(F.count("*").alias("n_pages"))
     undecided = parsed.where("pieces is not null")
-    host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"://([^/?#]*)", 1))
-    held = undecided.select("row", F.col(id_col).alias("page"), host.alias("host"), F.explode(F.array_distinct(F.flatten("pieces.around"))).alias("subtree"))
-    template = held.select("host", "subtree", "page").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+    held = undecided.select("row", "content", host, F.explode(F.array_distinct(F.flatten("pieces.around"))).alias("subtree"))
+    found = held.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+    template = found.join(n_pages, "host").where(F.col("n") >= min_share * F.col("n_pages")).select("host", "subtree")
     removed = held.join(template, ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("removed"))
     kept = F.filter("pieces", lambda p: ~F.coalesce(F.arrays_overlap(p["around"], F.col("removed")), F.lit(False)))
     text = F.trim(F.regexp_replace(F.array_join(F.transform(kept, lambda p: p["text"]), ""), r"(?U)\s+", " "))

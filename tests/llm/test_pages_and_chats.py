@@ -21,6 +21,16 @@ def test_site_template_is_removed(spark):
     assert texts[101] == texts[102] == ""
 
 
+def test_copies_and_rare_blocks_are_no_template(spark):
+    copy = "<body><div>Acme</div><div><p>One story</p></div><a href='?session={0}'></a></body>"
+    rows = [(i, f"http://copies.example/?session={i}", copy.format(i)) for i in range(12)]
+    table = "<table><tr><td>rates of the year</td></tr></table>"
+    rows += [(100 + i, f"http://large.example/{i}", f"<p>Article {i}</p>" + table * (i < 12)) for i in range(100)]
+    texts = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(texts[i] == "Acme One story" for i in range(12))
+    assert all(texts[100 + i] == f"Article {i}" + " rates of the year" * (i < 12) for i in range(100))
+
+
 def test_article_without_what_surrounds_it():
     page = """<body><nav>menu</nav><div class="ad">buy</div><article><h1>A&amp;B</h1><p>one<br>two <script>if (a<b) "</p>"</script><p><b>open
         <ul><li>x<li>y</ul><form>mail</form><div id="comments"><p>first!</div><!-- note --> end</article><footer>&copy; me</footer>"""
