@@ -18,6 +18,10 @@ from riskspark.llm.word_arrays import WHITE_SPACE, SpanHasher, mixed, repeated,
 
 #: Largest share of a text's word characters inside repeated n-grams, by n.
 MAX_GRAM_SHARE = {3: 0.30, 5: 0.25, 8: 0.22, 12: 0.20}
+#: Three words in a row recur in any long text, by chance and as set phrases: beyond so many words, the limit for n = 3
+#: rises by RISE for each tenfold length.  Manuals of 100,000 words reach 0.54.
+RISE_FROM = 500
+RISE = 0.15
 #: Largest share of word characters in lines that equal an earlier line.
 MAX_LINE_SHARE = 0.30
 MIN_WORDS = 10
@@ -104,7 +108,8 @@ def apply_quality_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
     measured = measure_repetition(docs, text_col)
     too_many = lambda chars, share: chars > F.lit(share) * F.col("word_chars")
     repeats = too_many(F.col("dup_line_chars"), MAX_LINE_SHARE)
-    for k, share in enumerate(MAX_GRAM_SHARE.values()):
-        repeats = repeats | too_many(F.col("dup_gram_chars")[k], share)
+    rise = RISE * F.log10(F.greatest(F.col("n_words"), F.lit(RISE_FROM)) / RISE_FROM)
+    for k, (n, share) in enumerate(MAX_GRAM_SHARE.items()):
+        repeats = repeats | too_many(F.col("dup_gram_chars")[k], share + rise if n == 3 else share)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & ~repeats)

@@ -202,6 +202,15 @@ def test_repetition_figures(docs, rows):
     assert not any(r["kept"] and r["base_failed"] for r in found)
 
 
+def test_long_clean_text_is_kept(spark):
+    rng = random.Random(4)
+    clean = " ".join(f"w{rng.randrange(65)}" for _ in range(50_000))
+    stutter = " ".join(f"w{k} " * 5 for k in range(8))
+    found = quality_rules.apply_quality_rules(spark.createDataFrame([(1, clean), (2, stutter)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert all(r["dup_gram_chars"][0] > 0.3 * r["word_chars"] and not r["base_failed"] for r in found)
+    assert [r["kept"] for r in found] == [True, False]
+
+
 def test_quality_model_finds_one_bad_passage(spark):
     rng = random.Random(9)
     good = lambda n: " ".join("".join(rng.choice("abcdeilnorst") for _ in range(rng.randint(2, 9))) for _ in range(n))
