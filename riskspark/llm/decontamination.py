@@ -221,3 +221,35 @@ def with_contamination(found: DataFrame, share: int = HIT_SHARE) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without contaminated ones; the rest is unchanged."""
     return with_contamination(find_passages(docs, benchmark, text_col)).where(~F.col("contaminated")).select(*[f"`{c}`" for c in docs.columns])
+
+
+def cut_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", min_words: int = WINDOW, share: int = HIT_SHARE) -> DataFrame:
+    """``docs`` with benchmark passages cut out of ``text_col``.
+
+    A run of hit words goes when it has at least ``min_words`` words or is at least
+    one in ``share`` of the document's words.  What lies between the remaining words
+    stays as it is.  All rows stay, if need be without a word; null texts stay null.
+    """
+    text = F.col(f"`{text_col}`").cast("string")
+    found = find_passages(docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("doc"), text.alias("text")), benchmark)
+    long_ = F.filter("hit_spans", lambda x: (x["end"] - x["start"] >= min_words) | (share * (x["end"] - x["start"]) >= F.col("n_words")))
+    found = found.select("doc", "text", long_.alias("spans"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [_without(text, spans) if spans else text for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["doc", "text"])
+
+    left = found.mapInArrow(run, found.select("doc", "text").schema)
+    return left.select(*[F.col("text").alias(c) if c == text_col else F.col(f"doc.`{c}`") for c in docs.columns])
+
+
+def _without(text: str, spans: list[dict[str, int]]) -> str:
+    """``text`` without the words in ``spans`` and what lies between them."""
+    data = text.encode()
+    starts, ends, _ = word_spans(WORD_BYTE[np.frombuffer(data, np.uint8)], np.array([0, len(data)]))
+    kept, at = [], 0
+    for span in spans:
+        kept.append(data[at : starts[span["start"]]])
+        at = ends[span["end"] - 1]
+    return b"".join([*kept, data[at:]]).decode()

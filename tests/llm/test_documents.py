@@ -127,6 +127,18 @@ def test_benchmark_passages(spark, docs, rows, block_bytes):
     assert decontamination.find_passages(docs, benchmark.limit(0)).where("size(hit_spans) > 0").count() == 0
 
 
+def test_benchmark_passages_are_cut_out_of_long_documents(spark):
+    item = " ".join(f"é{k}" for k in range(20))
+    long_text = " ".join(f"w{k}" for k in range(1000))
+    rows = [(1, f"{long_text}, {item}. {long_text}", "a"), (2, f"x {item}", "b"), (3, "short item", "c"), (4, f"{long_text} short item", "d"), (5, None, "e"), (6, "", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_words string")
+    benchmark = spark.createDataFrame([(1, item), (2, "Short item")], "item_id long, text string")
+    assert decontamination.drop_contaminated(docs, benchmark).where("doc_id = 1").count() == 1
+    found = decontamination.cut_passages(docs, benchmark)
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect())) == [(1, f"{long_text}, . {long_text}", "a"), (2, "x ", "b"), (3, "", "c"), rows[3], rows[4], rows[5]]
+
+
 def test_packed_pieces_are_the_documents(docs, rows):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     want = Counter((str(i), tuple([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2])) for i, text in rows)
