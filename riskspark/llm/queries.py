@@ -10,9 +10,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm import decontamination, html_text, packing, quality_model, quality_rules, repeats, sharding, simhash, url_rules
+from riskspark.llm import decontamination, html_text, infilling, packing, quality_model, quality_rules, repeats, sharding, simhash, token_counts, url_rules
 
 SHARDS = 24
+#: Tokens that a model takes at once.
+CONTEXT = 4096
 URL_RULES = (
     url_rules.Rule("allow", "org", "/"),
     url_rules.Rule("block", "example.org", "/es/"),
@@ -87,3 +89,17 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near duplicates that it belongs to."""
     groups = simhash.group_near_duplicates(_table(spark, sf_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_lengths(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokens of every document, and whether these are more than a model takes at once.  ``TOKENIZER_DIR`` names the tokenizers' folder."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens", (F.col("n_tokens") > CONTEXT).alias("over_limit"))
+
+
+def infilling_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document rearranged for infilling and of the text rebuilt from that."""
+    made = infilling.fill_in_middle(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    rebuilt = infilling.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", _sha256(F.col("output")).alias("output_sha256"), _sha256(rebuilt).alias("restored_sha256"))
