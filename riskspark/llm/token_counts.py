@@ -1,16 +1,17 @@
 """Token counts of whole texts without encoding every word again.
 
 Spaces part a text into pre-tokens that a sentencepiece model encodes one by one.
-A sketch finds the frequent ones in the whole corpus.  Their lengths in tokens
+The frequent ones are found in the whole corpus first.  Their lengths in tokens
 travel to every task in a small hash table; a task encodes any other pre-token
-when it first meets it and remembers the length for a while.  Texts and
-pre-tokens never leave their task.
+when it first meets it and remembers the length for a while.  Texts never
+leave their task.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,8 +24,8 @@ from riskspark.llm.arrow_columns import add_text_columns
 SPACE = "▁"
 #: A pre-token is what follows a space, with further spaces before it; spaces at the end are one.
 PRE_TOKEN = re.compile(r" ( *[^ ]+| *\Z)")
-#: Pre-tokens in the table that all tasks get, and counters of the sketch that finds them.
-FREQUENT, COUNTERS = 20_000, 100_000
+#: Pre-tokens in the table that all tasks get, and counters in a task that looks for them.
+FREQUENT, COUNTERS = 10_000, 200_000
 #: Pre-tokens that a task remembers, and the longest that any table takes, in characters.
 REMEMBERED, LONGEST = 200_000, 32
 
@@ -58,11 +59,22 @@ class PreTokenLengths(dict):
 
 
 def frequent_pre_tokens(docs: DataFrame, text_col: str = "text", most: int = FREQUENT) -> list[str]:
-    """The most frequent space-separated words of all texts, by a sketch whose size
-    does not grow with the corpus.  They decide how fast texts are counted, not the counts."""
-    words = docs.select(F.explode(F.split(F.col(f"`{text_col}`").cast("string"), " ")).alias("word"))
-    top = words.where(F.length("word").between(1, LONGEST)).agg(F.expr(f"approx_top_k(word, {most}, {COUNTERS})").alias("top")).first()["top"]
-    return [x["item"] for x in top or []]
+    """The most frequent space-separated words of all texts.  A task passes on only
+    its own most frequent ones, so what moves does not grow with the texts.  The
+    words decide how fast texts are counted, not the counts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter = Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                found.update(text.as_py().split(" "))
+                if len(found) > COUNTERS:
+                    found = Counter(dict(found.most_common(COUNTERS // 2)))
+        top = [(word, n) for word, n in found.most_common(most) if 0 < len(word) <= LONGEST]
+        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], names=["word", "n"])
+
+    texts = docs.select(F.col(f"`{text_col}`").cast("string").alias("text")).where("text IS NOT NULL")
+    counts = texts.mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
 
 
 def count_tokens(docs: DataFrame, model_path: str, text_col: str = "text") -> DataFrame:
