@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for.  Adaptive execution coalesces small
@@ -43,3 +47,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def at_once(spark: SparkSession, jobs: dict[str, Callable[[], Any]]) -> dict[str, Any]:
+    """The results of independent functions that start Spark jobs, each run in a
+    thread of its own, so that small jobs of one fill cores the others leave idle."""
+    with ThreadPoolExecutor(max(1, len(jobs))) as pool:
+        started = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+        return {name: future.result() for name, future in started.items()}
