@@ -10,7 +10,8 @@ the versions that these replace.
 
 from __future__ import annotations
 
-import datetime as _dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,12 @@ def _payments(spark: SparkSession, work_dir: str) -> LatestVersions:
     return LatestVersions(spark, f"{work_dir.rstrip('/')}/payments/versions", ["payment_id"], ["loaded_at"])
 
 
-def _summed(keys: list[str], sums: list[str], present: str):
-    """Merge rule: ``sums`` added up per ``keys``, without keys that have no ``present`` left."""
-    return lambda df: df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]).where(F.col(present) != 0)
+def _summed(keys: list[str], sums: list[str]):
+    """Merge rule: ``sums`` added up per ``keys``, without keys that all changes have
+    cancelled out for.  A key may lack rows in some batches and have other sums there,
+    which only the total over all batches completes."""
+    left = reduce(or_, [F.col(c) != 0 for c in sums])
+    return lambda df: df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]).where(left)
 
 
 def repayments_stream_upsert(spark: SparkSession, source_dir: str, work_dir: str | None = None,
@@ -79,10 +83,10 @@ def vintage_streaming(spark: SparkSession, source_dir: str, work_dir: str | None
     work = output_dir(spark, "vintage_streaming", work_dir)
     loans = read_table(spark, source_dir, "loan_accounts")
     stream = stream_source(spark, source or table_path(source_dir, "repayments"), REPAYMENTS, max_files_per_trigger)
-    monthly = SegmentTable(spark, f"{work}/monthly", _summed(["loan_id", "_paid_m"], ["_payments", "_late"], "_payments"))
+    monthly = SegmentTable(spark, f"{work}/monthly", _summed(["loan_id", "_paid_m"], ["_payments", "_late"]))
 
     def report() -> None:
-        vintage_from_monthly(loans, monthly.read()).select("cohort", "age", "loans", "late", "rate_pct").write.mode(
+        vintage_from_monthly(loans, monthly.read().where("_payments != 0")).select("cohort", "age", "loans", "late", "rate_pct").write.mode(
             "overwrite").parquet(f"{work}/report")
 
     run_stream(stream, _payments(spark, work), f"{work}/payments/progress", lambda batch: batch.drop("channel", "memo"),
@@ -148,9 +152,9 @@ def score_drift_stream(spark: SparkSession, source_dir: str, work_dir: str | Non
     work = output_dir(spark, "score_drift_stream", work_dir)
     stream = stream_source(spark, source or table_path(source_dir, "score_log"), SCORE_LOG, max_files_per_trigger)
     scores = LatestVersions(spark, f"{work}/scores/versions", ["application_id", "model_name"], ["scored_at", "score_id"])
-    monthly = SegmentTable(spark, f"{work}/monthly", _summed(["model_name", "month"], _DRIFT_SUMS, "scored"))
+    monthly = SegmentTable(spark, f"{work}/monthly", _summed(["model_name", "month"], _DRIFT_SUMS))
     run_stream(stream, scores, f"{work}/scores/progress", counts=monthly, count=drift_changes)
-    return drift_summary(monthly.read())
+    return drift_summary(monthly.read().where("scored != 0"))
 
 
 SCORE_DRIFT_STREAM_SQL = f"""

@@ -1,11 +1,12 @@
+import datetime as dt
 import os
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from riskspark.plans.servicing import VINTAGE_REPORT_SQL
-from riskspark.sources.schemas import REPAYMENTS
+from riskspark.plans.servicing import VINTAGE_REPORT_SQL, vintage_report
+from riskspark.sources.schemas import REPAYMENTS, SCHEMAS
 from riskspark.sources.tables import current_payments
 from riskspark.streaming import jobs as S
 from riskspark.streaming.upsert import LatestVersions, SegmentTable
@@ -54,6 +55,30 @@ def test_restart_resumes_without_loss_or_repeats(spark, tmp_path):
     assert upsert.groupBy("payment_id").count().filter("count > 1").count() == 0
 
 
+def test_corrections_that_arrive_one_by_one_count(spark, tmp_path):
+    """One large file, then corrections in files of their own, a batch for each."""
+    base, incoming = str(tmp_path / "tables"), str(tmp_path / "incoming")
+    paid, loaded = dt.date(2025, 3, 5), dt.datetime(2025, 3, 6)
+    loans = [(k, k, None, dt.date(2025, 1, 1), 1000.0, "personal", 12, "north", "active") for k in range(8)]
+    spark.createDataFrame(loans, SCHEMAS["loan_accounts"]).write.parquet(f"{base}/loan_accounts.parquet")
+    payments = [(10 * k + n, k, paid, 10.0, 0, "app", loaded, None) for k in range(8) for n in range(5)]
+    scores = [(10 * k + n, 10 * k + n, "m", loaded, 0.1) for k in range(8) for n in range(5)]
+    rows = {"repayments": [payments], "score_log": [scores]}
+    for n in range(3):
+        later = loaded + dt.timedelta(days=n + 1)
+        rows["repayments"].append([(n, 0, paid, 10.0, 60, "app", later, None)])
+        rows["score_log"].append([(100 + n, n, "m", later, 0.9)])
+    for name, files in rows.items():
+        for n, part in enumerate(files):
+            file = spark.createDataFrame(part, SCHEMAS[name]).coalesce(1)
+            file.write.parquet(f"{incoming}/{name}/{n}")
+            file.write.mode("append").parquet(f"{base}/{name}.parquet")
+    vintage = S.vintage_streaming(spark, base, _work(tmp_path), f"{incoming}/repayments/*", max_files_per_trigger=1)
+    assert [(r.loans, r.late) for r in vintage.collect()] == [(r.loans, r.late) for r in vintage_report(spark, base).collect()] == [(8, 3)]
+    drift = S.score_drift_stream(spark, base, _work(tmp_path), f"{incoming}/score_log/*", max_files_per_trigger=1).first()
+    assert (drift.scored, drift.high_share) == (40, 3 / 40) and drift.mean_pd == pytest.approx((37 * 0.1 + 3 * 0.9) / 40)
+
+
 def _versions(spark, path):
     return LatestVersions(spark, str(path), ["payment_id"], ["loaded_at"])
 
@@ -61,7 +86,7 @@ def _versions(spark, path):
 def test_replayed_batch_changes_nothing(spark, tmp_path):
     raw = spark.read.schema(REPAYMENTS).parquet(f"{ODD}/repayments.parquet")
     table = _versions(spark, tmp_path / "t")
-    counts = SegmentTable(spark, str(tmp_path / "c"), S._summed(["loan_id", "_paid_m"], ["_payments", "_late"], "_payments"))
+    counts = SegmentTable(spark, str(tmp_path / "c"), S._summed(["loan_id", "_paid_m"], ["_payments", "_late"]))
     table.commit(table.stage(table.merge(raw.where(F.year("loaded_at") < 2024))), 0)
     counts.commit(counts.stage(S.monthly_changes(table.read().withColumn("_sign", F.lit(1)))), 0)
     staged = table.stage(table.merge(raw.where(F.year("loaded_at") >= 2024)))
