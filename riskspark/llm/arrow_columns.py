@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 
@@ -36,6 +37,12 @@ def add_text_columns(df: DataFrame, column: str, added: str, start: Callable[[],
     return passed.mapInArrow(run, StructType(held + list(new)))
 
 
+def whole_rows(df: DataFrame, **columns: str) -> DataFrame:
+    """``df`` with each row in one column, ``row``, beside copies of the columns named:
+    whatever an operator adds, ``row.*`` gives the caller's columns back unchanged."""
+    return df.select(F.struct(*[f"`{c}`" for c in df.columns]).alias("row"), *[F.col(f"`{c}`").alias(name) for name, c in columns.items()])
+
+
 def text_blocks(texts: pa.Array, max_bytes: int = 1 << 16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The rows of a string array without nulls in blocks of about ``max_bytes``,
     for which numpy's arrays stay in the processor's cache: (the UTF-8 bytes, the

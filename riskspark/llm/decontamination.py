@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.llm.arrow_columns import add_text_columns, text_blocks
+from riskspark.llm.arrow_columns import add_text_columns, text_blocks, whole_rows
 from riskspark.llm.word_arrays import SpanHasher, word_spans
 
 WINDOW = 13
@@ -220,7 +220,7 @@ def with_contamination(found: DataFrame, share: int = HIT_SHARE) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without contaminated ones; the rest is unchanged."""
-    return with_contamination(find_passages(docs, benchmark, text_col)).where(~F.col("contaminated")).select(*[f"`{c}`" for c in docs.columns])
+    return with_contamination(find_passages(whole_rows(docs, text=text_col), benchmark)).where(~F.col("contaminated")).select("row.*")
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", min_words: int = WINDOW, share: int = HIT_SHARE) -> DataFrame:
@@ -230,18 +230,17 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     one in ``share`` of the document's words.  What lies between the remaining words
     stays as it is.  All rows stay, if need be without a word; null texts stay null.
     """
-    text = F.col(f"`{text_col}`").cast("string")
-    found = find_passages(docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("doc"), text.alias("text")), benchmark)
+    found = find_passages(whole_rows(docs, text=text_col).withColumn("text", F.col("text").cast("string")), benchmark)
     long_ = F.filter("hit_spans", lambda x: (x["end"] - x["start"] >= min_words) | (share * (x["end"] - x["start"]) >= F.col("n_words")))
-    found = found.select("doc", "text", long_.alias("spans"))
+    found = found.select("row", "text", long_.alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [_without(text, spans) if spans else text for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["doc", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["row", "text"])
 
-    left = found.mapInArrow(run, found.select("doc", "text").schema)
-    return left.select(*[F.col("text").alias(c) if c == text_col else F.col(f"doc.`{c}`") for c in docs.columns])
+    left = found.mapInArrow(run, found.select("row", "text").schema)
+    return left.select(*[F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def _without(text: str, spans: list[dict[str, int]]) -> str:

@@ -13,7 +13,6 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,7 +28,7 @@ MIN_PAGES = 10
 MIN_SHARE = 0.2
 
 #: Elements without text for readers of the page.
-UNREAD = frozenset("script style template noscript iframe object svg math canvas audio video select textarea button".split())
+UNREAD = frozenset("script style template noscript iframe object svg canvas audio video select textarea button".split())
 #: Elements that hold something else than the main text.
 ASIDE = frozenset("nav aside footer form menu dialog".split())
 #: Words that say the same when a class, id or role consists of them.
@@ -47,8 +46,11 @@ PAGE_PARTS = MAIN | frozenset("nav header footer aside h1".split())
 #: Elements large enough to be a piece of template by themselves.
 CONTAINERS = frozenset("div section ul ol dl table header figure details fieldset".split())
 #: Elements within a line; all others begin a new block.
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr
+    math mfrac mi mn mo mroot mrow ms msqrt msub msup mtext""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that neither begin nor end a block, so text on both sides of them belongs together.
+WITHIN_LINE = INLINE | UNREAD | frozenset("area embed img input link meta param source track".split())
 RAW_TEXT = frozenset("script style textarea title noscript iframe".split())
 #: Elements whose end tag may be missing, and the start tags that then end them.
 OPEN_ENDED = {"li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "tr": frozenset(["tr"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"])}
@@ -63,16 +65,21 @@ WORDS = re.compile(r"[A-Za-z]+")
 SPACES = re.compile(r"\s+")
 
 
-@lru_cache(1 << 16)
-def _says_aside(names: str) -> bool:
-    return any(ASIDE_NAME.fullmatch("-".join(WORDS.findall(name.lower()))) for name in names.split())
+class AsideNames(dict):
+    """Whether a class, id or role attribute names something else than main text, by its value."""
 
+    def __missing__(self, names: str) -> bool:
+        says = any(ASIDE_NAME.fullmatch("-".join(WORDS.findall(name.lower()))) for name in names.split())
+        if len(self) < 1 << 16:
+            self[names] = says
+        return says
 
-def _named_aside(tag: str, attributes: str) -> bool:
+
+def _named_aside(tag: str, attributes: str, aside: AsideNames) -> bool:
     """Whether a class, id or role says that the element is not main text.  Ids of
     headings and inline elements are often made of their text, so they do not count."""
     counted = ("class", "role") if tag in INLINE or tag in HEADING else ("class", "role", "id")
-    return any(m[1].lower() in counted and _says_aside(m[m.lastindex]) for m in ATTRIBUTE.finditer(attributes))
+    return any(m[1].lower() in counted and aside[m[m.lastindex]] for m in ATTRIBUTE.finditer(attributes))
 
 
 @dataclass(slots=True)
@@ -93,7 +100,7 @@ def _inherit(elements: list[_Element]) -> None:
         element.gone = element.dropped or element.up is not None and element.up.gone
 
 
-def page_pieces(page: str) -> list[tuple[str, list[int]]]:
+def page_pieces(page: str, aside: AsideNames | None = None) -> list[tuple[str, list[int]]]:
     """Readable text in page order, in pieces with the hashes of the containers
     around each.  A page with an article keeps only what is in it.
 
@@ -101,6 +108,7 @@ def page_pieces(page: str) -> list[tuple[str, list[int]]]:
     what surrounds it is called, unless it is a mere teaser beside a longer text.
     Other articles can be comments and go with the elements around them.
     """
+    aside = AsideNames() if aside is None else aside
     texts: list[tuple[str, _Element | None]] = []
     elements: list[_Element] = []
     stack: list[_Element] = []
@@ -130,7 +138,7 @@ def page_pieces(page: str) -> list[tuple[str, list[int]]]:
         tag = (found[2] or "").lower()
         if not tag:
             continue
-        if tag not in INLINE:
+        if tag not in WITHIN_LINE:
             text(" ")
         if found[1]:
             code -= tag in CODE and code > 0
@@ -156,7 +164,7 @@ def page_pieces(page: str) -> list[tuple[str, list[int]]]:
                 depth -= 1
             if depth and stack[depth - 1].tag == "p":
                 close(depth - 1, found.start())
-        named = bool(found[3]) and not code and tag not in ("html", "body") and _named_aside(tag, found[3])
+        named = bool(found[3]) and not code and tag not in ("html", "body") and _named_aside(tag, found[3], aside)
         light = tag in INLINE or tag == "p" or tag in HEADING
         if light and not named and not (stack and (stack[-1].tag in INLINE or stack[-1].tag == "p" or stack[-1].tag in HEADING)):
             continue  # these need no nesting: their text belongs to the element around them
@@ -203,12 +211,12 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     schema = StructType.fromDDL(", ".join(kinds) + ", text string, pieces array<struct<text: string, around: array<long>>>, content long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))]))
+        kind, aside = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))])), AsideNames()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part, texts, open_, contents = batch.slice(at, 256), [], [], []
                 for page in part.column(2).to_pylist():
-                    pieces = page_pieces(page or "")
+                    pieces = page_pieces(page or "", aside)
                     sure = not any(around for _, around in pieces)
                     text = SPACES.sub(" ", "".join(t for t, _ in pieces)).strip(" ")
                     contents.append(xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63))

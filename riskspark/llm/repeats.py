@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskspark.llm.arrow_columns import text_blocks
+from riskspark.llm.arrow_columns import text_blocks, whole_rows
 from riskspark.llm.word_arrays import SpanHasher, mixed
 
 LENGTH = 50
@@ -309,5 +309,6 @@ def _table(rows: list[tuple], columns: str) -> pa.Table:
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the repeated passages of ``remove_repeats`` cut out of
     ``text_col``.  All rows stay, if need be with an empty text; null texts stay null."""
-    left = remove_repeats(docs, id_col, text_col, whole_characters=True)
-    return left.withColumn(text_col, F.when(F.size("removed") == 0, F.col(text_col)).otherwise(F.col("kept").cast("string"))).select(*[f"`{c}`" for c in docs.columns])
+    left = remove_repeats(whole_rows(docs, id=id_col, text=text_col), "id", "text", whole_characters=True)
+    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.col("kept").cast("string"))
+    return left.select(*[text.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns])

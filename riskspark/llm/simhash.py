@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from riskspark.llm.arrow_columns import add_text_columns
+from riskspark.llm.arrow_columns import add_text_columns, whole_rows
 from riskspark.llm.components import connected_components
 from riskspark.llm.stored import stored
 
@@ -188,7 +188,8 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row of ``docs`` for each group of near duplicates: that with the smallest
     id, and one of them if several rows have it.  Null ids count as the largest."""
-    rows = stored(fingerprint_texts(docs, text_col, words).withColumn("_row", F.monotonically_increasing_id()), "fingerprinted")
-    first = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "_row")
-    chosen = _groups(rows.select(id_col, "fingerprint", "_row"), first, max_bits).select("first._row").distinct()
-    return rows.join(chosen, "_row", "left_semi").select(*[f"`{c}`" for c in docs.columns])
+    prints = fingerprint_texts(whole_rows(docs, id=id_col, text=text_col), "text", words).drop("text")
+    rows = stored(prints.withColumn("place", F.monotonically_increasing_id()), "fingerprinted")
+    first = F.struct(F.col("id").isNull().alias("unnamed"), "id", "place")
+    chosen = _groups(rows.select("id", "fingerprint", "place"), first, max_bits).select("first.place").distinct()
+    return rows.join(chosen, "place", "left_semi").select("row.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 #: Bytes that end a word: space and 0x09 to 0x0D.
 WHITE_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -28,9 +29,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+#: Of spans from this length on, texts can be built that differ and yet give the same polynomial modulo 2**64.
+LONG_SPAN = 512
+
+
 class SpanHasher:
     """Hashes of byte spans by prefix sums of a polynomial modulo 2**64, so any
-    number of overlapping spans costs one pass over the bytes."""
+    number of overlapping spans costs one pass over the bytes.  Long spans are few
+    and hashed one by one with XXH3."""
 
     BASE = 0x9E3779B97F4A7C15
 
@@ -40,17 +46,24 @@ class SpanHasher:
             codes[65:91] += np.uint64(32)
         self.values = mixed((codes + np.uint64(1)) * np.uint64(0xA0761D6478BD642F))
         self.up = self.down = np.ones(1, np.uint64)
+        self.fold_case, self.data = fold_case, np.zeros(0, np.uint8)
 
     def prefix(self, data: np.ndarray) -> np.ndarray:
         if len(self.up) <= len(data):
             n = max(len(data) + 1, 1 << 16)
             self.up, self.down = (np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, b & (2**64 - 1), np.uint64)]), dtype=np.uint64) for b in (self.BASE, pow(self.BASE, -1, 2**64)))
+        self.data = data
         out = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(self.values[data] * self.up[: len(data)], out=out[1:])
         return out
 
     def hashes(self, prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mixed((prefix[ends] - prefix[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
+        """Hashes of the spans of the text that ``prefix`` was last made from."""
+        out = mixed((prefix[ends] - prefix[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
+        for k in np.flatnonzero(ends - starts >= LONG_SPAN).tolist():
+            span = self.data[starts[k] : ends[k]].tobytes()
+            out[k] = xxh3_64_intdigest(span.lower() if self.fold_case else span)
+        return out
 
     def windows(self, prefix: np.ndarray, size: int) -> np.ndarray:
         """Hashes of all spans of ``size`` bytes; their upper halves are well mixed."""

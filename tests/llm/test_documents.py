@@ -32,8 +32,13 @@ def rows():
 @pytest.fixture(scope="module")
 def docs(spark, rows):
     """The rows, with columns whose names the operators use for their own."""
-    names = "doc_id long, text string, kept int, score string, fingerprint string, n_words string, shard string, host string"
-    return spark.createDataFrame([(*r, 1, "a", "b", "c", "d", "e") for r in rows], names).repartition(5)
+    names = "doc_id long, text string, kept int, score string, fingerprint string, n_words string, shard string, host string, removed string, _row double"
+    return spark.createDataFrame([(*r, 1, "a", "b", "c", "d", "e", "f", 2.0) for r in rows], names).repartition(5)
+
+
+def keeps_columns(df, docs):
+    """Whether all columns but the text are the caller's, with the caller's values."""
+    return df.dtypes == docs.dtypes and {tuple(r)[2:] for r in df.collect()} == {(1, "a", "b", "c", "d", "e", "f", 2.0)}
 
 
 def test_repeated_passages_are_those_of_smaller_ids(docs, rows):
@@ -56,7 +61,7 @@ def test_repeated_passages_are_those_of_smaller_ids(docs, rows):
     for r in found:
         assert len((r["text"] or "").encode()) == len(r["kept"]) + sum(s["end"] - s["start"] for s in r["removed"])
     texts = repeats.cut_repeats(docs)
-    assert texts.columns == docs.columns and texts.count() == len(rows)
+    assert texts.count() == len(rows) and keeps_columns(texts, docs)
 
 
 def test_intervals_cover_suffixes_that_begin_alike():
@@ -88,7 +93,7 @@ def test_near_duplicates_are_groups_of_close_fingerprints(spark, docs, rows):
     found = simhash.group_near_duplicates(docs).collect()
     assert Counter((r["doc_id"], r["fingerprint"] % 2**64, r["component_id"]) for r in found) == want
     kept = simhash.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and kept.count() == len(ids)
+    assert kept.count() == len(ids) and keeps_columns(kept, docs)
 
 
 def test_index_finds_every_close_pair():
@@ -123,7 +128,8 @@ def test_benchmark_passages(spark, docs, rows, block_bytes):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = decontamination.with_contamination(decontamination.find_passages(docs, benchmark, block_bytes=block_bytes)).collect()
     assert sorted((str(r["doc_id"]), r["n_words"], r["n_hit"], r["hit_items"], r["contaminated"]) for r in found) == sorted(want)
-    assert decontamination.drop_contaminated(docs, benchmark).count() == sum(not w[-1] for w in want)
+    clean = decontamination.drop_contaminated(docs, benchmark)
+    assert clean.count() == sum(not w[-1] for w in want) and keeps_columns(clean, docs)
     assert decontamination.find_passages(docs, benchmark.limit(0)).where("size(hit_spans) > 0").count() == 0
 
 
@@ -214,6 +220,15 @@ def test_repetition_figures(docs, rows):
     assert not any(r["kept"] and r["base_failed"] for r in found)
 
 
+def test_lines_built_to_collide_are_different(spark):
+    # each step appends the complement, for which polynomial hashes modulo 2**64 agree
+    a, b = "a", "b"
+    for _ in range(10):
+        a, b = a + b, b + a
+    found = quality_rules.apply_quality_rules(spark.createDataFrame([(1, f"{a}\n{b}"), (2, f"{a}\n{a}")], "doc_id long, text string"))
+    assert {r["doc_id"]: r["n_dup_lines"] for r in found.collect()} == {1: 0, 2: 1}
+
+
 def test_long_clean_text_is_kept(spark):
     rng = random.Random(4)
     clean = " ".join(f"w{rng.randrange(65)}" for _ in range(50_000))

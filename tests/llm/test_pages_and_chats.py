@@ -40,6 +40,11 @@ def test_article_without_what_surrounds_it():
         html_text.page_pieces(odd)
 
 
+def test_only_blocks_part_words():
+    read = lambda page: html_text.SPACES.sub(" ", "".join(t for t, _ in html_text.page_pieces(page))).strip()
+    assert read("<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> hold, 10<img src=a>km foo<script>1</script>bar<br>b<hr>c") == "Let x=2 hold, 10km foobar b c"
+
+
 def test_names_and_forms_do_not_hide_the_article():
     read = lambda page: html_text.SPACES.sub(" ", "".join(t for t, _ in html_text.page_pieces(page))).strip()
     for page in ('<div class="content no-sidebar"><article>Story</article></div>', '<main class="has-sidebar">Story</main>', '<article class="post comments-open">Story</article>',
