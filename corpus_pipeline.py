@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.llm import decontamination, packing, quality_model, repeats, simhash
+from riskspark.llm.arrow_columns import whole_rows
 from riskspark.llm.stored import stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on the labelled ones takes for good."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~quality_model.held_out(F.col("doc_id")))
-    scored = quality_model.score_quality(docs, quality_model.train_quality(docs, labels))
-    return scored.where(F.col("score") >= quality_model.THRESHOLD).select(*docs.columns)
+    scored = quality_model.score_quality(whole_rows(docs, text="text"), quality_model.train_quality(docs, labels))
+    return scored.where(F.col("score") >= quality_model.THRESHOLD).select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
