@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskspark.functions.columns import months_on_book, nan_to_null
+from riskspark.operators.boosting import BoostParams, train_monotone_booster
 from riskspark.operators.classifiers import predict_pd, train_gbt
 from riskspark.operators.metrics import discrimination
+from riskspark.operators.ranking import written
+from riskspark.operators.treeshap import attributions_wide, contributions_array, load_trees
 from riskspark.plans.common import output_dir, write_table
 from riskspark.plans.servicing import LATE_DAYS, payment_sequences
 from riskspark.sources.tables import read_current_payments, read_table
@@ -62,3 +65,41 @@ def behavioural_pd_model(spark: SparkSession, source_dir: str, train_on: str = "
     scored = write_table(predict_pd(model, current, ["loan_id", "target"], BEHAVIOUR), f"{out}/scores")
     write_table(discrimination(scored, "pd", "target").select("rows", "gini", "ks"), f"{out}/metrics")
     return scored
+
+
+LAST = 6
+REASONS = ("principal", "term_months", "months_on_book", *(f"{c}_{k}" for c in ("days_late", "paid") for k in range(1, LAST + 1)))
+
+
+def _reason_features(loans: DataFrame, payments: DataFrame, day: _dt.date) -> DataFrame:
+    """Terms and last payments of each loan opened by ``day``, the latest payment first."""
+    newest = Window.partitionBy("loan_id").orderBy(F.desc("paid_on"), F.desc("payment_id"))
+    # keeping the first few of a window lets Spark drop the others before the shuffle
+    last = payments.where(F.col("paid_on") <= F.lit(day)).withColumn("_k", F.row_number().over(newest)).where(F.col("_k") <= LAST)
+    wide = last.groupBy("loan_id").agg(*[F.max(F.when(F.col("_k") == k, F.col(c))).cast("double").alias(f"{c}_{k}") for c in ("days_late", "paid") for k in range(1, LAST + 1)])
+    opened = loans.where(F.col("opened_on") <= F.lit(day)).withColumns({
+        "principal": nan_to_null("principal"), "term_months": F.col("term_months").cast("double"), "months_on_book": months_on_book("opened_on", F.lit(day)).cast("double")})
+    return opened.join(wide, "loan_id", "left").select("loan_id", *REASONS)
+
+
+def loan_reason_codes(spark: SparkSession, source_dir: str, train_on: str = "2024-06-30", score_on: str = "2025-06-30",
+                      target_dir: str | None = None, params: BoostParams = BoostParams(trees=100, depth=4, rate=0.1)) -> DataFrame:
+    """What each feature of a loan and its last payments adds to its default score.
+
+    A boosted model learns from all loans at ``train_on`` and is explained for all
+    loans at ``score_on``: ``base_value`` and a loan's contributions add up to the
+    log-odds of its ``pd``.  Writes the model, the contributions and the Gini."""
+    out = output_dir(spark, "loan_reason_codes", target_dir)
+    learn, score = _dt.date.fromisoformat(train_on), _dt.date.fromisoformat(score_on)
+    loans = read_table(spark, source_dir, "loan_accounts").select("loan_id", "opened_on", "principal", "term_months")
+    payments = written(read_current_payments(spark, source_dir).select("loan_id", "payment_id", "paid_on", "days_late", nan_to_null("paid").alias("paid")), "payments")
+    train = write_table(_with_target(_reason_features(loans, payments, learn), payments, learn), f"{out}/train")
+    current = write_table(_with_target(_reason_features(loans, payments, score), payments, score), f"{out}/current")
+    nodes = write_table(train_monotone_booster(train, REASONS, "target", [0] * len(REASONS), params, "loan_behaviour"), f"{out}/model")
+    trees, unit = load_trees(nodes, "loan_behaviour", REASONS)
+    wide = attributions_wide(current, trees, "loan_id", REASONS, unit).withColumn("pd", 1 / (1 + F.exp(-F.col("output"))))
+    wide = write_table(wide, f"{out}/explained")
+    scored = wide.select("loan_id", "pd").join(current.select("loan_id", "target"), "loan_id")
+    write_table(discrimination(scored, "pd", "target").select("rows", "gini", "ks"), f"{out}/metrics")
+    reasons = wide.select("loan_id", F.explode(contributions_array(REASONS)).alias("_c"), "base_value", "pd")
+    return write_table(reasons.select("loan_id", "_c.feature", "_c.value", "_c.contribution", "base_value", "pd"), f"{out}/contributions")

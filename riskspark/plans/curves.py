@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.columns import keyed_uniform
 from riskspark.operators.curves import fit_logistic, logistic_curve, scale_series
+from riskspark.operators.long_curves import fit_long_series
+from riskspark.operators.ranking import running_sums, written
 from riskspark.plans.common import CURRENT_SERIES_SQL, output_dir, write_table
-from riskspark.sources.tables import read_current_series
+from riskspark.sources.tables import read_current_payments, read_current_series, read_table
 
 SPLIT_SEED = 42
 TRAIN_SHARE = 0.8
@@ -108,3 +110,23 @@ def growth_curve_forecast(spark: SparkSession, source_dir: str, horizon: int = 5
         "series_id", F.col("points").alias("train_points"), "test_points", "mae", "mse", "r2"), f"{out}/metrics")
     scalers = scaled.select("series_id", "period_min", "period_max", "value_max").distinct()
     return write_table(forecast(fits, scalers, horizon), f"{out}/forecast")
+
+
+def repayment_curve_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How fast each product's loans are paid back: a growth curve through all payments.
+
+    A payment's point is its loan's age in days and the share of the principal paid
+    by then.  Both are scaled per product, age to [0, 1] and share by its maximum.
+    ``midpoint_days`` is the age at which half of the curve's height is reached."""
+    loans = read_table(spark, source_dir, "loan_accounts").where(~F.isnan("principal") & (F.col("principal") > 0)).select("loan_id", "product", "opened_on", "principal")
+    paid = read_current_payments(spark, source_dir).where(F.col("paid").isNotNull() & ~F.isnan("paid")).select(
+        "loan_id", "paid_on", "paid", F.struct("paid_on", "payment_id").alias("_at"))
+    so_far = running_sums(paid, "_at", ["paid"], by=["loan_id"])
+    points = written(so_far.join(loans, "loan_id").select(
+        "product", F.datediff("paid_on", "opened_on").alias("age"), (F.col("paid_cum") / F.col("principal")).alias("share")), "repayment_points")
+    ranges = points.groupBy("product").agg(F.count("*").alias("points"), F.min("age").alias("_first"), F.max("age").alias("_last"), F.max("share").alias("_top"))
+    span = (F.col("_last") - F.col("_first")).cast("double")
+    scaled = points.join(F.broadcast(ranges), "product").where((span > 0) & (F.col("_top") > 0)).select(  # one row for each product
+        "product", ((F.col("age") - F.col("_first")) / span).alias("x"), (F.col("share") / F.col("_top")).alias("y"))
+    fitted = fit_long_series(scaled, "product", "x", "y").drop("points")
+    return ranges.join(fitted, "product", "left").select("product", "points", "b1", "b2", "sse", (F.col("_first") + F.col("b2") * span).alias("midpoint_days"))

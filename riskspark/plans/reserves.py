@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.functions.columns import nan_to_null, utc_instant
+from riskspark.operators.boosting import BoostParams
 from riskspark.operators.scorecard import LGD
+from riskspark.plans.applicants import development_applications
 from riskspark.plans.common import CURRENT_PAYMENTS_SQL, output_dir, write_table
+from riskspark.plans.models import MONOTONE, fit_monotone, score_nodes
 from riskspark.plans.provisioning import PORTFOLIO_MODEL
-from riskspark.sources.tables import latest_scores, read_current_payments, read_table
+from riskspark.sources.schemas import FEATURES
+from riskspark.sources.tables import distinct_applications, latest_scores, read_current_payments, read_table
 
 
 def loan_book_reserves(spark: SparkSession, source_dir: str, as_of: str = "2026-06-30", model: str = PORTFOLIO_MODEL,
@@ -57,3 +61,28 @@ b AS (
     WHERE l.status = 'active' AND l.opened_on <= DATE '2026-06-30')
 SELECT loan_id, product, balance, pd, pd * 0.45 * balance AS el FROM b
 """
+
+
+#: How a stress changes an applicant's features.
+STRESS = {"income": -1000.0, "dti": 0.05, "bureau_score": -20.0}
+
+
+def reserves_stress_test(spark: SparkSession, source_dir: str, target_dir: str | None = None, params: BoostParams = MONOTONE, lgd: float = LGD) -> DataFrame:
+    """Expected losses of all applications as they are, and after a downturn that
+    costs every applicant income and bureau score and adds debt.
+
+    The model's directions are fixed, so a worse applicant never scores better and
+    the stressed loss is never the smaller one.  Missing features stay missing.
+    Writes the model, the stressed portfolio and the total reserves of both."""
+    out = output_dir(spark, "reserves_stress_test", target_dir)
+    nodes = write_table(fit_monotone(development_applications(spark, source_dir), params), f"{out}/model")
+    apps = write_table(distinct_applications(spark, source_dir).select("application_id", *FEATURES), f"{out}/applicants")
+    worse = apps.withColumns({f: F.col(f) + F.lit(change) for f, change in STRESS.items()})
+    base = score_nodes(nodes, apps, "monotone_booster", ["application_id", "amount"]).withColumnRenamed("pd", "pd_base")
+    stressed = score_nodes(nodes, worse, "monotone_booster").withColumnRenamed("pd", "pd_stress")
+    loss = lambda pd: F.col(pd) * F.lit(float(lgd)) * F.col("amount")
+    both = write_table(base.join(stressed, "application_id").select(
+        "application_id", "pd_base", "pd_stress", loss("pd_base").alias("el_base"), loss("pd_stress").alias("el_stress")), f"{out}/portfolio")
+    totals = both.agg(F.sum("el_base").alias("reserve_base"), F.sum("el_stress").alias("reserve_stress"))
+    write_table(totals.withColumn("increase_pct", F.try_divide(F.col("reserve_stress") * 100.0, F.col("reserve_base")) - 100.0), f"{out}/summary")
+    return both

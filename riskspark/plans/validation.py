@@ -28,7 +28,7 @@ from riskspark.operators.quantiles import approx_quantiles, exact_quantiles
 from riskspark.operators.ranking import join_groups, running_sums
 from riskspark.plans.applicants import DEV_END, OOT_END, development_applications, feature_values
 from riskspark.plans.common import DISTINCT_APPLICATIONS_SQL, LATEST_SCORES_SQL, output_dir, write_table
-from riskspark.sources.tables import distinct_applications, read_latest_scores
+from riskspark.sources.tables import distinct_applications, read_latest_scores, read_table
 
 PRODUCTION_MODELS = ("pd_gbt_v3", "pd_forest_v2", "pd_mono_v1")
 
@@ -195,10 +195,13 @@ FROM ({_auc_sql(f'''SELECT * REPLACE (lower(regexp_replace(channel, '^[\\s\\p{{Z
 
 def champion_selection(spark: SparkSession, source_dir: str,
                        candidates: Sequence[str] = PRODUCTION_MODELS) -> DataFrame:
-    """Rank candidate models by development Gini; the first listed wins a tie."""
+    """Rank the candidate models in the score log by development Gini; the first
+    listed wins a tie.  A model without a matured development score has no Gini and
+    comes last."""
     candidates = list(candidates)
-    rows = evaluation_rows(spark, source_dir).filter(F.col("model_name").isin(candidates))
-    m = discrimination(rows, "pd", "defaulted", by=["model_name"])
+    listed = F.col("model_name").isin(candidates)
+    measured = discrimination(evaluation_rows(spark, source_dir).filter(listed), "pd", "defaulted", by=["model_name"])
+    m = read_table(spark, source_dir, "score_log").filter(listed).select("model_name").distinct().join(measured, "model_name", "left")
     position = F.array_position(F.array(*[F.lit(c) for c in candidates]), F.col("model_name"))
     # One row per candidate model: a window over the whole table is safe here.
     w = Window.partitionBy(F.lit(0)).orderBy(F.desc_nulls_last("gini"), position)
@@ -207,7 +210,8 @@ def champion_selection(spark: SparkSession, source_dir: str,
 
 
 CHAMPION_SELECTION_SQL = f"""
-WITH m AS (SELECT model_name, 2 * auc - 1 AS gini FROM ({_auc_sql(_EVAL_SQL, 'model_name')})
+WITH m AS (SELECT model_name, 2 * auc - 1 AS gini
+           FROM (SELECT DISTINCT model_name FROM score_log) LEFT JOIN ({_auc_sql(_EVAL_SQL, 'model_name')}) USING (model_name)
            WHERE model_name IN ('pd_gbt_v3', 'pd_forest_v2', 'pd_mono_v1')),
 r AS (SELECT model_name, gini,
              CAST(row_number() OVER (ORDER BY gini DESC NULLS LAST,
