@@ -2,9 +2,9 @@
 
 Groups of equal texts stand in the order of their hash.  The smallest shard
 capacity for which that order can be cut into the shards asked for is searched by
-bisection.  The driver sees groups summed over ranges of hashes, and has Spark
-split only those ranges in which a cut may fall, until no finer view could lower
-the capacity.
+bisection.  The driver sees groups summed over ranges of hashes.  It has Spark split
+only those ranges in which a shard of a few capacities would end, until no finer
+view could lower the capacity, so what it sees hardly grows with the corpus.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from riskspark.llm.stored import stored
 
 #: Ranges of the first view are 2**-FIRST_BITS of all hashes; each next one takes NEXT_BITS more.
 FIRST_BITS, NEXT_BITS = 12, 6
+#: Capacities between the bounds known whose cuts the next view settles.
+TRIED = 8
 #: Bytes that a row takes besides its text.
 ROW_BYTES = 8
 
@@ -77,11 +79,10 @@ def find_cuts(groups: DataFrame, shards: int) -> list[int]:
         high = _smallest(lambda c: len(_cuts(ends, sizes, c)) <= shards, low, ends[-1])
         if low == high:
             return _even_cuts(ranges, ends, high, shards)
-        split, near, far = set(), 0, 0
-        for _ in range(shards):
-            # the cut at any capacity from low to high lies between these two
-            near, far = max(near, near + low - largest), min(far + high, ends[-1])
-            split |= {k for k in range(bisect_left(ends, near), min(bisect_left(ends, far) + 1, len(ends))) if many[k]}
+        split = set()
+        for capacity in {low + (high - low) * k // TRIED for k in range(TRIED + 1)}:
+            inside = ((bisect_left(ends, cut), cut) for cut in _cuts(ends, sizes, capacity, many)[:shards])
+            split |= {k for k, cut in inside if many[k] and cut < ends[k]}
         finer = []
         for bits in {ranges[k].bits for k in split}:
             finer += _ranges(groups, min(64, bits + NEXT_BITS), [ranges[k] for k in split if ranges[k].bits == bits])

@@ -150,12 +150,11 @@ def _forest(prints: np.ndarray, bounds: np.ndarray, max_bits: int) -> Iterator[p
         index = GrayIndex(prints[start : start + size])
         root = np.arange(size)
         for x, y in index.links(max_bits):
-            for p, q in zip(x.tolist(), y.tolist(), strict=True):
-                while root[p] != p:
-                    root[p] = p = root[root[p]]
-                while root[q] != q:
-                    root[q] = q = root[root[q]]
-                root[max(p, q)] = min(p, q)
+            while len(apart := np.flatnonzero(root[x] != root[y])):
+                x, y = x[apart], y[apart]
+                np.minimum.at(root, np.maximum(root[x], root[y]), np.minimum(root[x], root[y]))
+                while (root[root] != root).any():
+                    root = root[root]
         child = np.flatnonzero(root != np.arange(size))
         a.append(index.prints[child])
         b.append(index.prints[root[child]])

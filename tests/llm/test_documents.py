@@ -4,10 +4,12 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskspark.llm import decontamination, packing, quality_model, quality_rules, repeats, sharding, simhash, tokens
@@ -189,7 +191,6 @@ def test_shards_keep_equal_texts_and_the_smallest_capacity(docs, rows, shards):
         load[r["shard"]] += r["size"]
     assert all(sorted(own) == list(range(len(own))) for own in slots.values()) and max(slots) < shards
     # the same order of groups, cut greedily at every capacity from below
-    from pyspark.sql import functions as F
     groups = [g["s"] for g in docs.groupBy(F.xxhash64(F.coalesce("text", F.lit(""))).alias("h")).agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8).alias("s")).orderBy("h").collect()]
 
     def parts(capacity):
@@ -202,6 +203,30 @@ def test_shards_keep_equal_texts_and_the_smallest_capacity(docs, rows, shards):
     assert parts(smallest) <= shards and (smallest == max(groups) or parts(smallest - 1) > shards)
 
 
+def test_few_ranges_of_groups_reach_the_driver(spark, monkeypatch):
+    """One text holds a twentieth of all bytes, beside very many others."""
+    groups = spark.range(60_000).selectExpr("xxhash64(id) AS hash", "if(id = 7, 300000L, 100L) AS size").cache()
+    seen, plain = [], sharding._ranges
+    monkeypatch.setattr(sharding, "_ranges", lambda *a: seen.append(plain(*a)) or seen[-1])
+    cuts = sharding.find_cuts(groups, 20)
+    loads = [r["s"] for r in groups.groupBy(sharding._shard_of(F.col("hash"), cuts)).agg(F.sum("size").alias("s")).collect()]
+    in_order = [r["size"] for r in groups.orderBy("hash").collect()]
+
+    def parts(capacity):
+        used = count = 0
+        for size in in_order:
+            count, used = (count + 1, size) if used + size > capacity or not count else (count, used + size)
+        return count
+
+    assert parts(max(loads)) <= 20 < parts(max(loads) - 1) and sum(map(len, seen)) < 20_000
+
+
+def test_dense_groups_are_linked_quickly():
+    near = np.array([sum(1 << int(k) for k in pair) for pair in combinations(range(64), 2)] + [0], np.uint64)
+    (edges,) = simhash._forest(near, np.array([0, len(near)]), 4)
+    assert edges.num_rows == len(near) - 1
+
+
 def test_repetition_figures(docs, rows):
     def figures(text):
         own = re.findall(r"[^\x20\x09-\x0D]+", text or "")
