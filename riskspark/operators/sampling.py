@@ -9,12 +9,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.functions.columns import keyed_uniform
-from riskspark.operators.ranking import uniform_rank
+from riskspark.operators.ranking import uniform_rank, written
 
 
 def class_counts(df: DataFrame, label: str) -> dict:
@@ -35,26 +37,53 @@ def largest_remainder(total: int, sizes: dict) -> dict:
     return base
 
 
+#: Bits of a keyed uniform that each pass over the rows settles, and rows few enough to sort.
+PASS_BITS, FEW = 12, 10_000
+
+
+def smallest(df: DataFrame, u: str, key: str, label: str, ranks: dict) -> F.Column:
+    """Whether a row is among the ``ranks[class]`` smallest of its ``label`` class by
+    (``u``, ``key``), for uniforms ``u`` in (0, 1) and unique keys.
+
+    Nothing is sorted or shuffled but counts: each pass counts rows by further bits
+    of ``u`` within the range that holds the last row wanted, until few are left."""
+    left = {c: (rank, 0) for c, rank in ranks.items() if rank > 0}
+    chosen, bits = F.lit(False), 0
+    place = lambda bits: F.floor(F.col(u) * float(2**bits)).cast("long")
+    within = lambda c, at, bits: F.col(label).eqNullSafe(F.lit(c)) & (place(bits) == at)
+    while left:
+        near = reduce(or_, [within(c, at, bits) for c, (_, at) in left.items()])
+        bits += PASS_BITS
+        counts: dict = {}
+        for r in df.where(near).groupBy(label, place(bits).alias("_at")).count().collect():
+            counts.setdefault(r[label], []).append((r["_at"], r["count"]))
+        for c, (rank, _) in list(left.items()):
+            for at, n in sorted(counts[c]):
+                if rank <= n:
+                    break
+                rank -= n
+            left[c] = rank, at
+            if n <= FEW or bits + PASS_BITS > 52:
+                last = df.where(within(c, at, bits)).select(u, key).orderBy(u, key).offset(rank - 1).first()
+                smaller = (F.col(u) < last[u]) | ((F.col(u) == last[u]) & (F.col(key) <= last[key]))
+                chosen = chosen | (F.col(label).eqNullSafe(F.lit(c)) & smaller)
+                del left[c]
+    return chosen
+
+
 def stratified_split(df: DataFrame, key: str, label: str, test_size: float = 0.3, seed: int = 42,
                      name: str = "split") -> DataFrame:
-    """Exact-size, class-preserving train/test split.
+    """Exact-size, class-preserving train/test split of rows with unique keys.
 
     The test part has ceil(test_size x n) rows, shared between the classes by
     largest remainder; within a class the rows with the smallest keyed
-    uniforms go to test.
+    uniforms go to test.  ``df`` is run once and written.
     """
-    sizes = class_counts(df, label)
-    n = sum(sizes.values())
-    total = math.ceil(Fraction(str(test_size)) * n)
-    quota = largest_remainder(total, sizes)
-    ranked = uniform_rank(df.withColumn("_u", keyed_uniform(seed, "split", key)), "_u", key, by=[label],
-                          name="_rank")
-    q = F.lit(None).cast("long")
-    for cls, v in quota.items():
-        cond = F.col(label).isNull() if cls is None else F.col(label) == F.lit(cls)
-        q = F.when(cond, F.lit(v)).otherwise(q)
-    split = F.when(F.col("_rank") <= q, F.lit("test")).otherwise(F.lit("train"))
-    return ranked.withColumn(name, split).drop("_u", "_rank")
+    drawn = written(df.withColumn("_u", keyed_uniform(seed, "split", key)), "drawn")
+    sizes = class_counts(drawn, label)
+    quota = largest_remainder(math.ceil(Fraction(str(test_size)) * sum(sizes.values())), sizes)
+    test = smallest(drawn, "_u", key, label, quota)
+    return drawn.withColumn(name, F.when(test, F.lit("test")).otherwise(F.lit("train"))).drop("_u")
 
 
 def bernoulli_split(df: DataFrame, keys: Sequence[str], train: float = 0.8, seed: int = 42,
@@ -67,14 +96,13 @@ def bernoulli_split(df: DataFrame, keys: Sequence[str], train: float = 0.8, seed
 def undersample(df: DataFrame, key: str, label: str, ratio: int = 2, seed: int = 42) -> DataFrame:
     """All positives plus exactly ``ratio`` x as many negatives, drawn without
     replacement by keyed uniform.  Fails when there are too few negatives."""
-    sizes = class_counts(df, label)
+    drawn = written(df.withColumn("_u", keyed_uniform(seed, "undersample", key)), "drawn")
+    sizes = class_counts(drawn, label)
     pos, neg = sizes.get(1, 0), sizes.get(0, 0)
     need = ratio * pos
     if neg < need:
         raise ValueError(f"undersample needs {need} negatives but only {neg} exist")
-    negatives = df.filter(F.col(label) == 0).withColumn("_u", keyed_uniform(seed, "undersample", key))
-    kept = uniform_rank(negatives, "_u", key, name="_rank").filter(F.col("_rank") <= need)
-    return df.filter(F.col(label) == 1).unionByName(kept.drop("_u", "_rank"))
+    return drawn.where((F.col(label) == 1) | smallest(drawn, "_u", key, label, {0: need})).drop("_u")
 
 
 def seeded_positions(df: DataFrame, key: str, seed: int = 42, name: str = "position") -> DataFrame:

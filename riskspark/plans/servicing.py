@@ -36,16 +36,14 @@ def delinquency_status(days_late: str = "days_late", early_max: int = LATE_DAYS)
 
 # ------------------------------------------------------------- vintage
 
-def vintage(loans: DataFrame, payments: DataFrame, by: list[str] | None = None,
-            late_days: int = LATE_DAYS, approx_rsd: float | None = None) -> DataFrame:
+def vintage(loans: DataFrame, payments: DataFrame, by: list[str] | None = None, late_days: int = LATE_DAYS) -> DataFrame:
     """Per opening month (and ``by`` columns of the loan) and months on book:
     loans with a payment at that age, late payments and late / loans x 100.
 
     Loans with no payment form one NULL-age row each.  Payments on loans
-    missing from ``loans`` are ignored.  With ``approx_rsd`` the loan count
-    is a HyperLogLog++ estimate, exact below 100 loans per group.
+    missing from ``loans`` are ignored.
     """
-    return vintage_from_monthly(loans, monthly_payments(payments, late_days), by, approx_rsd)
+    return vintage_from_monthly(loans, monthly_payments(payments, late_days), by)
 
 
 def monthly_payments(payments: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
@@ -56,8 +54,7 @@ def monthly_payments(payments: DataFrame, late_days: int = LATE_DAYS) -> DataFra
     )
 
 
-def vintage_from_monthly(loans: DataFrame, per_month: DataFrame, by: list[str] | None = None,
-                         approx_rsd: float | None = None) -> DataFrame:
+def vintage_from_monthly(loans: DataFrame, per_month: DataFrame, by: list[str] | None = None) -> DataFrame:
     """The vintage report from per-(loan, payment month) late counts."""
     by = list(by or [])
     book = loans.select("loan_id", "opened_on", *by)
@@ -69,28 +66,31 @@ def vintage_from_monthly(loans: DataFrame, per_month: DataFrame, by: list[str] |
         F.coalesce(F.col("_late"), F.lit(0)).alias("_late"),
     )
     keys = [*by, "cohort", "age"]
-    if approx_rsd is None:
-        # One row per (loan, age) after the monthly pre-aggregation, so the
-        # row count is the distinct loan count without a distinct aggregate.
-        loans_col = F.count(F.lit(1)).alias("loans")
-        out = joined.groupBy(*keys).agg(loans_col, F.sum("_late").alias("late"))
-        denom = F.col("loans")
-    else:
-        exact = F.count(F.lit(1))
-        out = joined.groupBy(*keys).agg(
-            exact.alias("_exact"),
-            F.approx_count_distinct("loan_id", approx_rsd).alias("_hll"),
-            F.sum("_late").alias("late"),
-        )
-        out = out.withColumn(
-            "loans_approx",
-            F.when(F.col("_exact") < 100, F.col("_exact")).otherwise(F.col("_hll")),
-        ).drop("_exact", "_hll")
-        denom = F.col("loans_approx")
-    out = out.withColumn("late", F.col("late").cast("long"))
-    return out.withColumn(
-        "rate_pct", round_half_up(F.col("late").cast("double") * F.lit(100.0) / denom, 2)
-    )
+    # One row per (loan, age) after the monthly pre-aggregation, so the
+    # row count is the distinct loan count without a distinct aggregate.
+    out = joined.groupBy(*keys).agg(F.count(F.lit(1)).alias("loans"), F.sum("_late").cast("long").alias("late"))
+    return out.withColumn("rate_pct", _late_rate("loans"))
+
+
+def _late_rate(loans: str):
+    return round_half_up(F.col("late").cast("double") * F.lit(100.0) / F.col(loans), 2)
+
+
+def vintage_sketches(loans: DataFrame, payments: DataFrame, lg_entries: int, late_days: int = LATE_DAYS) -> DataFrame:
+    """(cohort, age, loan_sketch, late): late payments, and a sketch of the loans with a
+    payment at that age.  Tables of different payments can be stored and merged.
+
+    The sketches are built before the shuffle and have a fixed largest size, so no
+    row per loan moves for the sake of counting loans."""
+    paid = loans.select("loan_id", "opened_on").join(payments.select("loan_id", "paid_on", "days_late"), "loan_id", "left")
+    return paid.groupBy(cohort_month("opened_on").alias("cohort"), months_on_book("opened_on", "paid_on").alias("age")).agg(
+        F.theta_sketch_agg("loan_id", lg_entries).alias("loan_sketch"), F.count_if(F.col("days_late") > late_days).alias("late"))
+
+
+def merged_vintage(sketches: DataFrame, lg_entries: int) -> DataFrame:
+    """The vintage report of one or more tables of ``vintage_sketches``."""
+    merged = sketches.groupBy("cohort", "age").agg(F.theta_union_agg("loan_sketch", lg_entries).alias("_loans"), F.sum("late").cast("long").alias("late"))
+    return merged.select("cohort", "age", F.theta_sketch_estimate("_loans").cast("long").alias("loans_approx"), "late").withColumn("rate_pct", _late_rate("loans_approx"))
 
 
 def vintage_report(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -110,12 +110,15 @@ def vintage_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def vintage_report_approx(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+def vintage_report_approx(spark: SparkSession, source_dir: str, lg_entries: int = 14, target_dir: str | None = None) -> DataFrame:
+    """The vintage report with estimated loan counts, for books too large to count.
+
+    Counts are exact up to 2 ** ``lg_entries`` loans and beyond that off by less than
+    3 / sqrt(2 ** lg_entries), 2.3%, in all but one of 400 groups.  The sketches are
+    written, so a later load only needs its own."""
     loans = read_table(spark, source_dir, "loan_accounts")
-    payments = read_current_payments(spark, source_dir)
-    return vintage(loans, payments, approx_rsd=rsd).select(
-        "cohort", "age", "loans_approx", "late", "rate_pct"
-    )
+    sketches = vintage_sketches(loans, read_current_payments(spark, source_dir), lg_entries)
+    return merged_vintage(write_table(sketches, f"{output_dir(spark, 'vintage_report_approx', target_dir)}/sketches"), lg_entries)
 
 
 VINTAGE_REPORT_SQL = f"""

@@ -23,11 +23,12 @@ from riskspark.operators.metrics import (
     roc_points,
     stability_status,
 )
-from riskspark.operators.psi import psi, psi_status
+from riskspark.operators.psi import ZERO_SHARE, psi, psi_status
 from riskspark.operators.quantiles import approx_quantiles, exact_quantiles
-from riskspark.operators.ranking import join_groups, running_sums
+from riskspark.operators.ranking import join_groups, running_sums, written
 from riskspark.plans.applicants import DEV_END, OOT_END, development_applications, feature_values
 from riskspark.plans.common import DISTINCT_APPLICATIONS_SQL, LATEST_SCORES_SQL, output_dir, write_table
+from riskspark.sources.schemas import FEATURES
 from riskspark.sources.tables import distinct_applications, read_latest_scores, read_table
 
 PRODUCTION_MODELS = ("pd_gbt_v3", "pd_forest_v2", "pd_mono_v1")
@@ -298,7 +299,7 @@ def _status_sql(p: str) -> str:
 
 def score_psi(spark: SparkSession, source_dir: str) -> DataFrame:
     """PSI of each model's out-of-time scores against its development scores."""
-    rows = scores_with_applications(spark, source_dir, where=_before_2026())
+    rows = written(scores_with_applications(spark, source_dir, where=_before_2026()).select("model_name", "pd", "applied_at"), "scored_applications")
     out = psi(_dev(rows), _oot(rows), "pd", by=["model_name"])
     return out.select("model_name", "psi", psi_status("psi").alias("status"))
 
@@ -318,14 +319,13 @@ def _feature_long(apps: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def feature_psi(spark: SparkSession, source_dir: str) -> DataFrame:
     """PSI of each applicant feature, 2025 applications against development."""
-    apps = distinct_applications(spark, source_dir, where=_before_2026())
+    apps = written(distinct_applications(spark, source_dir, where=_before_2026()).select("applied_at", *FEATURES), "applicants")
     out = psi(_feature_long(_dev(apps), ["applied_at"]), _feature_long(_oot(apps), ["applied_at"]),
               "value", by=["feature"])
     return out.select("feature", "psi", psi_status("psi").alias("status"))
 
 
 def _feature_long_sql(where: str, extra: str = "") -> str:
-    from riskspark.sources.schemas import FEATURES
     return " UNION ALL ".join(
         f"SELECT '{f}' AS feature{extra}, {f} AS value FROM ({DISTINCT_APPLICATIONS_SQL}) "
         f"WHERE {f} IS NOT NULL AND {where}" for f in FEATURES)
@@ -342,7 +342,7 @@ SELECT feature, psi, {_status_sql('psi')} AS status FROM ({_psi_sql(
 def feature_psi_monthly(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Monthly PSI of each applicant feature against development, written
     as a drift table with one partition per month."""
-    apps = distinct_applications(spark, source_dir)
+    apps = written(distinct_applications(spark, source_dir).select("applied_at", *FEATURES), "applicants")
     actual = apps.filter(F.col("applied_at") >= utc_instant(DEV_END)).withColumn(
         "month", utc_month_label("applied_at"))
     out = psi(_feature_long(_dev(apps), []), _feature_long(actual, ["month"]), "value",
@@ -364,7 +364,7 @@ SELECT feature, month, rows, psi, {_status_sql('psi')} AS status FROM ({_psi_sql
 def monitoring_report(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Per model and month from 2025: scored rows, PSI against development
     and Gini on the month's matured applications; one partition per month."""
-    rows = scores_with_applications(spark, source_dir)
+    rows = written(scores_with_applications(spark, source_dir).select("model_name", "pd", "applied_at", "defaulted"), "scored_applications")
     monthly = rows.filter(F.col("applied_at") >= utc_instant(DEV_END)).withColumn(
         "month", utc_month_label("applied_at"))
     stab = psi(_dev(rows), monthly, "pd", by=["model_name"], actual_by=["month"])
@@ -390,6 +390,43 @@ FROM p LEFT JOIN g USING (model_name, month)
 """
 
 
+def score_sketches(rows: DataFrame, size: int) -> DataFrame:
+    """(model_name, month, rows, sketch): the month's PDs in a quantile sketch, from
+    which any share below a value can be read.  Tables of different months add up."""
+    return rows.where(~F.isnan("pd")).groupBy("model_name", utc_month_label("applied_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.kll_sketch_agg_double("pd", F.lit(size)).alias("sketch"))
+
+
+def drift_of_sketches(sketches: DataFrame, expected_until: str = DEV_END, buckets: int = 10) -> DataFrame:
+    """PSI of each model's months from ``expected_until`` on against all earlier ones."""
+    before = F.col("month") < expected_until[:7]
+    inner = F.array(*[F.lit(k / buckets) for k in range(1, buckets)])
+    merged = sketches.where(before).groupBy("model_name").agg(F.kll_merge_agg_double("sketch").alias("_all"))
+    edges = merged.select("model_name", F.kll_sketch_get_quantile_double("_all", inner).alias("edges")).collect()  # a row per model
+
+    def shares(sketch: str, at: list[float]):  # of each bin, from the shares below its edges
+        upto = F.concat(F.array(F.lit(0.0)), F.kll_sketch_get_rank_double(sketch, F.array(*map(F.lit, at))), F.array(F.lit(1.0)))
+        own = F.zip_with(F.slice(upto, 2, buckets), F.slice(upto, 1, buckets), lambda b, a: b - a)
+        return F.transform(own, lambda share: F.when(share <= 0, F.lit(ZERO_SHARE)).otherwise(share))
+
+    both = sketches.where(~before).join(merged, "model_name", "left")
+    drift = F.lit(None).cast("double")  # of a model without earlier months
+    for r in edges:
+        terms = F.zip_with(shares("sketch", r["edges"]), shares("_all", r["edges"]), lambda a, e: (a - e) * F.log(a / e))
+        drift = F.when(F.col("model_name") == r["model_name"], F.aggregate(terms, F.lit(0.0), lambda total, x: total + x)).otherwise(drift)
+    return both.select("model_name", "month", "rows", drift.alias("psi_approx")).withColumn("status", psi_status("psi_approx"))
+
+
+def score_drift_sketches(spark: SparkSession, source_dir: str, target_dir: str | None = None, size: int = 4000) -> DataFrame:
+    """Monthly drift of each production model from stored sketches of its scores.
+
+    A sketch takes a few kilobytes for any number of scores, and a new month is
+    compared with history by its own alone.  Edges are actual scores and off by less
+    than 0.1% of the rows, so in a month of few scores one of them may change its bin."""
+    out = output_dir(spark, "score_drift_sketches", target_dir)
+    return drift_of_sketches(write_table(score_sketches(scores_with_applications(spark, source_dir), size), f"{out}/sketches"))
+
+
 # ------------------------------------------------------------ distributions
 
 def latest_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:

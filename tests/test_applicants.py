@@ -86,3 +86,14 @@ def test_shuffle_positions_are_a_permutation(spark):
     assert vals == list(range(1, len(vals) + 1))
     other = A.seeded_shuffle(spark, ODD, seed=7)
     assert pos.join(other, ["application_id", "position"]).count() < len(vals)
+
+
+def test_selection_narrows_down_large_classes(spark, monkeypatch):
+    from riskspark.operators import sampling
+
+    monkeypatch.setattr(sampling, "FEW", 5)
+    monkeypatch.setattr(sampling, "PASS_BITS", 3)
+    rows = [(k, k % 3 if k % 3 else None, (k * 7919 % 1000 // 2 + 0.5) / 500) for k in range(1000)]
+    df = spark.createDataFrame(rows, "id long, cls int, u double")
+    want = {k for cls, n in ((1, 100), (2, 333), (None, 1)) for _, k in sorted((u, k) for k, c, u in rows if c == cls)[:n]}
+    assert {r.id for r in df.where(sampling.smallest(df, "u", "id", "cls", {1: 100, 2: 333, None: 1, 7: 0})).collect()} == want

@@ -112,3 +112,15 @@ def test_exact_quantiles_over_many_partitions(spark):
         assert abs(e - float(np.quantile(np.array(vals[m]), q / 10))) <= 1e-12
     whole = Q.exact_quantiles(scores, "pd", [], [Fraction(1, 2)]).first().edge
     assert abs(whole - float(np.median([r.pd for r in scores.collect()]))) <= 1e-12
+
+
+def test_sketches_of_months_tell_the_drift(spark, tmp_path):
+    found = {(r.model_name, r.month): r for r in V.score_drift_sketches(spark, SF, str(tmp_path)).collect()}
+    exact = {(r.model_name, r.month): r for r in V.monitoring_report(spark, SF).collect()}
+    assert set(found) == set(exact)
+    for key, r in found.items():
+        assert r.rows == exact[key].rows and r.psi_approx == pytest.approx(exact[key].psi, abs=0.03), key
+    # months that were stored apart give the same as all at once
+    stored = spark.read.parquet(f"{tmp_path}/sketches")
+    apart = V.drift_of_sketches(stored.where("month < '2026-01'").unionByName(stored.where("month >= '2026-01'")))
+    assert {(r.model_name, r.month): r.rows for r in apart.collect()} == {k: r.rows for k, r in found.items()}
