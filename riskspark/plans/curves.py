@@ -82,7 +82,10 @@ def holdout_fits(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataF
 
 def curve_fit_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hold-out MAE, MSE and R squared of the curve fitted on 80% of each series."""
-    _, fits = holdout_fits(spark, source_dir)
+    return _measured(holdout_fits(spark, source_dir)[1])
+
+
+def _measured(fits: DataFrame) -> DataFrame:
     return fits.filter((F.col("points") >= 3) & (F.col("test_points") >= 1)).select(
         "series_id", F.col("points").alias("train_points"), "test_points", "mae", "mse", "r2")
 
@@ -106,8 +109,7 @@ def growth_curve_forecast(spark: SparkSession, source_dir: str, horizon: int = 5
     out = output_dir(spark, "growth_curve_forecast", target_dir)
     scaled, fits = holdout_fits(spark, source_dir)
     fits = write_table(fits, f"{out}/fits")
-    write_table(fits.filter(F.col("test_points") >= 1).select(
-        "series_id", F.col("points").alias("train_points"), "test_points", "mae", "mse", "r2"), f"{out}/metrics")
+    write_table(_measured(fits), f"{out}/metrics")
     scalers = scaled.select("series_id", "period_min", "period_max", "value_max").distinct()
     return write_table(forecast(fits, scalers, horizon), f"{out}/forecast")
 

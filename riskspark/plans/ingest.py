@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -183,10 +181,6 @@ FROM ({CURRENT_SERIES_SQL})
 """
 
 
-def as_date(text: str) -> _dt.date:
-    return _dt.date.fromisoformat(text)
-
-
 # ------------------------------------------------------------ workbooks
 
 WORKBOOK_SERIES_SCHEMA = "series_id bigint, region_code string, indicator string, period bigint, value double"

@@ -186,19 +186,6 @@ def payment_history(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-PAYMENT_HISTORY_SQL = f"""
-WITH cp AS ({CURRENT_PAYMENTS_SQL})
-SELECT loan_id, payment_id, paid_on, days_late,
-       max(days_late) OVER (PARTITION BY loan_id ORDER BY paid_on, payment_id
-                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS max_late_so_far,
-       round(avg(days_late) OVER (PARTITION BY loan_id ORDER BY paid_on, payment_id
-                                  ROWS BETWEEN 1 PRECEDING AND CURRENT ROW), 1) AS avg_late_2,
-       CAST(row_number() OVER (PARTITION BY loan_id ORDER BY paid_on, payment_id) AS INTEGER)
-           AS payment_number
-FROM cp
-"""
-
-
 def worst_recent_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Worst delay over this payment and the two before it, per loan."""
     seq = payment_sequences(read_current_payments(spark, source_dir), lags=2)
@@ -265,18 +252,6 @@ def recent_payment_status(spark: SparkSession, source_dir: str, since: str = "20
     return recent_status(loans, payments, since, min_principal).orderBy("loan_id", "paid_on")
 
 
-RECENT_PAYMENT_STATUS_SQL = f"""
-WITH cp AS ({CURRENT_PAYMENTS_SQL})
-SELECT p.loan_id, l.principal, p.payment_id, p.paid_on, p.days_late,
-       CASE WHEN p.days_late = 0 THEN 'current'
-            WHEN p.days_late BETWEEN 1 AND 30 THEN 'early'
-            ELSE 'critical' END AS status
-FROM cp p JOIN loan_accounts l ON l.loan_id = p.loan_id
-WHERE p.paid_on >= DATE '2026-03-01' AND l.principal > 10000
-ORDER BY p.loan_id, p.paid_on
-"""
-
-
 def payment_delinquency_status(spark: SparkSession, source_dir: str,
                                early_max: int = LATE_DAYS) -> DataFrame:
     payments = read_current_payments(spark, source_dir)
