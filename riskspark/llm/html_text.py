@@ -11,9 +11,11 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,6 +92,7 @@ class _Element:
     dropped: bool
     main: bool
     first: int  # piece
+    paragraph: int  # depth of the open paragraph that a new block would end, or -1
     end: int = 0
     last: int = 0
     gone: bool = False  # dropped, or in an element that is
@@ -100,9 +103,43 @@ def _inherit(elements: list[_Element]) -> None:
         element.gone = element.dropped or element.up is not None and element.up.gone
 
 
-def page_pieces(page: str, aside: AsideNames | None = None) -> list[tuple[str, list[int]]]:
-    """Readable text in page order, in pieces with the hashes of the containers
-    around each.  A page with an article keeps only what is in it.
+def _subtrees(page: str, elements: list[_Element], kept: list[int]) -> list[tuple[int, int, int]]:
+    """(hash, first piece, end) of the elements with text among the pieces ``kept``.
+
+    The hash of an element covers its markup, with each element inside in the form
+    of its own hash, so that every character is read once however deep it lies.
+    """
+    found: list[tuple[int, int, int]] = []
+    open_: list[tuple[_Element, list[str], int]] = []  # element, what is hashed of it, place among those found
+    at = 0
+
+    def close(end: int) -> None:
+        nonlocal at
+        while open_ and open_[-1][0].end <= end:
+            element, hashed, place = open_.pop()
+            hashed.append(page[at : element.end])
+            key, at = xxh3_64_intdigest("".join(hashed)) - (1 << 63), element.end
+            found[place] = (key, *found[place][1:])
+            if open_:
+                open_[-1][1].append(f"\0{key}\0")
+
+    for element in elements:
+        first, last = bisect_left(kept, element.first), bisect_left(kept, element.last)
+        if first < last:
+            close(element.start)
+            if open_:
+                open_[-1][1].append(page[at : element.start])
+            at = element.start
+            open_.append((element, [], len(found)))
+            found.append((0, first, last))
+    close(len(page))
+    return found
+
+
+def page_pieces(page: str, aside: AsideNames | None = None) -> tuple[list[str], list[tuple[int, int, int]]]:
+    """Readable text in page order, in pieces, and the containers around them as
+    (hash, first piece, end).  A page with an article keeps only what is in it.
+    Time and memory grow with the length of the page, not with its depth.
 
     The longest article or main element is the page's own and stays, whatever it or
     what surrounds it is called, unless it is a mere teaser beside a longer text.
@@ -126,12 +163,17 @@ def page_pieces(page: str, aside: AsideNames | None = None) -> list[tuple[str, l
         while len(stack) > depth:
             element = stack.pop()
             element.end, element.last = end, len(texts)
+            depths[element.tag] -= 1
+            if forms and forms[-1] is element:
+                forms.pop()
             if (element.tag in INLINE or element.tag in HEADING) and not (ended and len(stack) == depth):
                 element.dropped = False  # without its end tag it would take all that follows
             if element.tag in MAIN and (length := size - sizes.pop()) >= longest:
                 own, longest = element, length
 
     sizes: list[int] = []  # text before each open article or main element
+    depths: Counter[str] = Counter()  # open elements of each tag
+    forms: list[_Element] = []  # open forms that hold no part of the page so far
     while found := MARKUP.search(page, at):
         text(page[at : found.start()])
         at = found.end()
@@ -142,9 +184,8 @@ def page_pieces(page: str, aside: AsideNames | None = None) -> list[tuple[str, l
             text(" ")
         if found[1]:
             code -= tag in CODE and code > 0
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k].tag == tag), None)
-            if depth is not None:
-                close(depth, at, True)
+            if depths[tag]:
+                close(next(k for k in range(len(stack) - 1, -1, -1) if stack[k].tag == tag), at, True)
             continue
         if tag in VOID or found[3].endswith("/") and tag not in RAW_TEXT:
             continue
@@ -156,14 +197,11 @@ def page_pieces(page: str, aside: AsideNames | None = None) -> list[tuple[str, l
             continue
         code += tag in CODE
         if tag in PAGE_PARTS:
-            for element in stack:
-                element.dropped &= element.tag != "form"
-        if tag not in INLINE and tag not in UNREAD:  # a new block ends an open paragraph
-            depth = len(stack)
-            while depth and stack[depth - 1].tag in INLINE:
-                depth -= 1
-            if depth and stack[depth - 1].tag == "p":
-                close(depth - 1, found.start())
+            for element in forms:
+                element.dropped = False
+            forms.clear()
+        if tag not in INLINE and tag not in UNREAD and stack and stack[-1].paragraph >= 0:  # a new block ends an open paragraph
+            close(stack[-1].paragraph, found.start())
         named = bool(found[3]) and not code and tag not in ("html", "body") and _named_aside(tag, found[3], aside)
         light = tag in INLINE or tag == "p" or tag in HEADING
         if light and not named and not (stack and (stack[-1].tag in INLINE or stack[-1].tag == "p" or stack[-1].tag in HEADING)):
@@ -171,8 +209,12 @@ def page_pieces(page: str, aside: AsideNames | None = None) -> list[tuple[str, l
         up = stack[-1] if stack else None
         main = tag in MAIN or up is not None and up.main
         dropped = tag in UNREAD or tag in ASIDE or (tag == "header" and not main) or named
-        stack.append(_Element(tag, found.start(), up, dropped, main, len(texts)))
+        paragraph = len(stack) if tag == "p" else up.paragraph if up and tag in INLINE else -1
+        stack.append(_Element(tag, found.start(), up, dropped, main, len(texts), paragraph))
         elements.append(stack[-1])
+        depths[tag] += 1
+        if tag == "form":
+            forms.append(stack[-1])
         if tag in MAIN:
             sizes.append(size)
     text(page[at:])
@@ -188,15 +230,8 @@ def page_pieces(page: str, aside: AsideNames | None = None) -> list[tuple[str, l
         _inherit(elements)
     kept = [k for k, (_, element) in enumerate(texts) if not (element and element.gone)]
     kept = [k for k in kept if texts[k][1] and texts[k][1].main] or kept
-    around: list[list[int]] = [[] for _ in kept]
-    for element in elements:
-        if element.tag in CONTAINERS and not element.gone:
-            first, last = bisect_left(kept, element.first), bisect_left(kept, element.last)
-            if first < last:
-                key = xxh3_64_intdigest(page[element.start : element.end]) - (1 << 63)
-                for own_keys in around[first:last]:
-                    own_keys.append(key)
-    return [(texts[k][0], keys) for k, keys in zip(kept, around, strict=True)]
+    containers = [element for element in elements if element.tag in CONTAINERS and not element.gone]
+    return [texts[k][0] for k in kept], _subtrees(page, containers, kept)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
@@ -208,21 +243,35 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     addresses, count as one page.  Pages with a null URL share a host.
     """
     kinds = [f"`{c}` {pages.schema[c].dataType.simpleString()}" for c in (id_col, url_col)]
-    schema = StructType.fromDDL(", ".join(kinds) + ", text string, pieces array<struct<text: string, around: array<long>>>, content long")
+    schema = StructType.fromDDL(", ".join(kinds) + ", text string, pieces array<string>, subtrees array<struct<subtree: long, first: int, end: int>>, content long")
+    cleaned_schema = StructType.fromDDL(", ".join(kinds) + ", text string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind, aside = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))])), AsideNames()
+        kind, aside = pa.list_(pa.struct([("subtree", pa.int64()), ("first", pa.int32()), ("end", pa.int32())])), AsideNames()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                part, texts, open_, contents = batch.slice(at, 256), [], [], []
+                part, texts, open_, around, contents = batch.slice(at, 256), [], [], [], []
                 for page in part.column(2).to_pylist():
-                    pieces = page_pieces(page or "", aside)
-                    sure = not any(around for _, around in pieces)
-                    text = SPACES.sub(" ", "".join(t for t, _ in pieces)).strip(" ")
+                    pieces, subtrees = page_pieces(page or "", aside)
+                    text = SPACES.sub(" ", "".join(pieces)).strip(" ")
                     contents.append(xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63))
-                    texts.append(text if sure else None)
-                    open_.append(None if sure else [{"text": t, "around": a} for t, a in pieces])
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string()), pa.array(open_, kind), pa.array(contents, pa.int64())], names=schema.names)
+                    texts.append(None if subtrees else text)
+                    open_.append(pieces if subtrees else None)
+                    around.append([dict(zip(("subtree", "first", "end"), found, strict=True)) for found in subtrees] or None)
+                columns = [part.column(0), part.column(1), pa.array(texts, pa.string()), pa.array(open_, pa.list_(pa.string())), pa.array(around, kind), pa.array(contents, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for pieces, removed in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+                edges = np.zeros(len(pieces) + 1, np.int64)
+                for span in removed or ():
+                    edges[span["first"]] += 1
+                    edges[span["end"]] -= 1
+                gone = np.cumsum(edges) > 0
+                texts.append(SPACES.sub(" ", "".join(t for t, out in zip(pieces, gone[:-1].tolist(), strict=True) if not out)).strip(" "))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=cleaned_schema.names)
 
     parsed = pages.select(id_col, url_col, F.col(html_col).cast("string")).mapInArrow(run, schema)
     parsed = stored(parsed.withColumn("row", F.monotonically_increasing_id()), "page_pieces")
@@ -230,11 +279,9 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     # pages without containers have no subtrees to count, but are pages of their host
     n_pages = parsed.select(host, "content").distinct().groupBy("host").agg(F.count("*").alias("n_pages"))
     undecided = parsed.where("pieces is not null")
-    held = undecided.select("row", "content", host, F.explode(F.array_distinct(F.flatten("pieces.around"))).alias("subtree"))
+    held = undecided.select("row", "content", host, F.inline("subtrees"))
     found = held.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
     template = found.join(n_pages, "host").where(F.col("n") >= min_share * F.col("n_pages")).select("host", "subtree")
-    removed = held.join(template, ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("removed"))
-    kept = F.filter("pieces", lambda p: ~F.coalesce(F.arrays_overlap(p["around"], F.col("removed")), F.lit(False)))
-    text = F.trim(F.regexp_replace(F.array_join(F.transform(kept, lambda p: p["text"]), ""), r"(?U)\s+", " "))
-    cleaned = undecided.join(removed, "row", "left").select(id_col, url_col, text.alias("text"))
+    removed = held.join(template, ["host", "subtree"]).groupBy("row").agg(F.collect_list(F.struct("first", "end")).alias("removed"))
+    cleaned = undecided.join(removed, "row", "left").select(id_col, url_col, "pieces", "removed").mapInArrow(cut, cleaned_schema)
     return parsed.where("pieces is null").select(id_col, url_col, "text").unionByName(cleaned)

@@ -34,19 +34,30 @@ def test_copies_and_rare_blocks_are_no_template(spark):
 def test_article_without_what_surrounds_it():
     page = """<body><nav>menu</nav><div class="ad">buy</div><article><h1>A&amp;B</h1><p>one<br>two <script>if (a<b) "</p>"</script><p><b>open
         <ul><li>x<li>y</ul><form>mail</form><div id="comments"><p>first!</div><!-- note --> end</article><footer>&copy; me</footer>"""
-    text = html_text.SPACES.sub(" ", "".join(t for t, _ in html_text.page_pieces(page))).strip()
+    text = html_text.SPACES.sub(" ", "".join(html_text.page_pieces(page)[0])).strip()
     assert text == "A&B one two open x y end"
     for odd in ("", "<", "a < b", "<p", "</p></div>", "<!--", "<div>" * 3000 + "deep", "<script>never closed"):
         html_text.page_pieces(odd)
 
 
+def test_deep_pages_take_time_by_length():
+    # each of these took minutes when work grew with the depth
+    for odd in ("<div>a" * 150_000, "<div>" * 50_000 + "</p>" * 200_000, "<form>" * 50_000 + "<nav>" * 50_000, "<b class=ad>" * 40_000 + "<div></div>" * 40_000):
+        pieces, subtrees = html_text.page_pieces(odd)
+        assert len(pieces) <= len(odd) and len(subtrees) <= odd.count("<div>")
+    pieces, subtrees = html_text.page_pieces("<div>a<section>b</section><ul>c</ul></div><section>b</section>")
+    covered = ["".join(pieces[first:end]).split() for _, first, end in subtrees]
+    assert covered == [["a", "b", "c"], ["b"], ["c"], ["b"]]
+    assert subtrees[1][0] == subtrees[3][0] and len({key for key, *_ in subtrees}) == 3
+
+
 def test_only_blocks_part_words():
-    read = lambda page: html_text.SPACES.sub(" ", "".join(t for t, _ in html_text.page_pieces(page))).strip()
+    read = lambda page: html_text.SPACES.sub(" ", "".join(html_text.page_pieces(page)[0])).strip()
     assert read("<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> hold, 10<img src=a>km foo<script>1</script>bar<br>b<hr>c") == "Let x=2 hold, 10km foobar b c"
 
 
 def test_names_and_forms_do_not_hide_the_article():
-    read = lambda page: html_text.SPACES.sub(" ", "".join(t for t, _ in html_text.page_pieces(page))).strip()
+    read = lambda page: html_text.SPACES.sub(" ", "".join(html_text.page_pieces(page)[0])).strip()
     for page in ('<div class="content no-sidebar"><article>Story</article></div>', '<main class="has-sidebar">Story</main>', '<article class="post comments-open">Story</article>',
                  "<form><nav>menu</nav><article>Story</article></form>", "<form><h1>Story</h1></form>", '<div class="sidebar"><article>Story</article></div>',
                  '<article class="notice">Story</article>', '<article>Story</article><div class="comment-list"><article>first</article></div>',
@@ -55,7 +66,7 @@ def test_names_and_forms_do_not_hide_the_article():
 
 
 def test_named_paragraphs_headings_and_inline_elements_go():
-    read = lambda page: html_text.SPACES.sub(" ", "".join(t for t, _ in html_text.page_pieces(f"<article>{page}</article>"))).strip()
+    read = lambda page: html_text.SPACES.sub(" ", "".join(html_text.page_pieces(f"<article>{page}</article>")[0])).strip()
     assert read('a<p class="ad"><b>buy<p>b<p class="cookie-notice">ok?</p>c<h2 class="related">more</h2>d') == "a b c d"
     assert read('a <span class="ad">1<span>2</span>3</span>b<a class="promo"><h3>4</h3><p>5</p></a>') == "a b"
     # ids made of a heading's text, a link's address, program text and a missing end tag
