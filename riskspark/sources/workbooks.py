@@ -2,10 +2,14 @@
 
 The folder is scanned with the ``binaryFile`` source, one workbook per row,
 so workbooks are spread over tasks.  Each task opens its workbooks with
-``zipfile`` and reads the first sheet's cells with ``xml.etree``: shared
+``zipfile`` and reads the first sheet as a stream, row by row: shared
 strings, inline strings, numbers and booleans, with skipped cells left
 empty.  The first row holds the column names; the remaining rows are typed
 by the declared schema, matching header names, and the source path is kept.
+
+A task holds the compressed workbook, its table of shared strings and one
+batch of rows, never the whole sheet.  The file format ends a sheet after
+1,048,576 rows, so one workbook is never too much for one task.
 """
 
 from __future__ import annotations
@@ -14,17 +18,20 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
+from typing import IO
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _CELL = re.compile(r"([A-Z]+)(\d+)")
+#: Rows of a sheet that are typed and handed to Spark together.
+BATCH_ROWS = 10_000
 
 
 def _column_index(letters: str) -> int:
@@ -46,39 +53,52 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
+def _elements(xml: IO[bytes], parent: str, child: str) -> Iterator[ET.Element]:
+    """The ``child`` elements right below ``parent``, each dropped after its use."""
+    parent, child, around = f"{{{_NS['m']}}}{parent}", f"{{{_NS['m']}}}{child}", None
+    for event, element in ET.iterparse(xml, ("start", "end")):
+        if event == "start" and element.tag == parent:
+            around = element
+        elif event == "end" and element.tag == child and around is not None:
+            yield element
+            around.clear()
+
+
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
-    root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
+    with z.open("xl/sharedStrings.xml") as xml:
+        return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in _elements(xml, "sst", "si")]
 
 
-def sheet_rows(content: bytes) -> list[list[object]]:
+def sheet_rows(content: bytes) -> Iterator[list[object]]:
     """Cell values of the first sheet, row by row (None for empty cells)."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         strings = _shared_strings(z)
-        sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    rows = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        values: dict[int, object] = {}
-        for pos, c in enumerate(row.findall("m:c", _NS)):
-            ref = c.get("r")
-            col = _column_index(_CELL.match(ref).group(1)) if ref else pos
-            kind = c.get("t", "n")
-            v = c.find("m:v", _NS)
-            if kind == "s":
-                values[col] = strings[int(v.text)] if v is not None else None
-            elif kind == "inlineStr":
-                values[col] = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-            elif kind == "b":
-                values[col] = None if v is None else v.text == "1"
-            elif kind in ("str", "e"):
-                values[col] = None if v is None else v.text
-            else:
-                values[col] = None if v is None or v.text is None else float(v.text)
-        width = max(values) + 1 if values else 0
-        rows.append([values.get(i) for i in range(width)])
-    return rows
+        with z.open(_first_sheet_path(z)) as xml:
+            for row in _elements(xml, "sheetData", "row"):
+                yield _row_values(row, strings)
+
+
+def _row_values(row: ET.Element, strings: list[str]) -> list[object]:
+    values: dict[int, object] = {}
+    for pos, c in enumerate(row.findall("m:c", _NS)):
+        ref = c.get("r")
+        col = _column_index(_CELL.match(ref).group(1)) if ref else pos
+        kind = c.get("t", "n")
+        v = c.find("m:v", _NS)
+        if kind == "s":
+            values[col] = strings[int(v.text)] if v is not None else None
+        elif kind == "inlineStr":
+            values[col] = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+        elif kind == "b":
+            values[col] = None if v is None else v.text == "1"
+        elif kind in ("str", "e"):
+            values[col] = None if v is None else v.text
+        else:
+            values[col] = None if v is None or v.text is None else float(v.text)
+    width = max(values) + 1 if values else 0
+    return [values.get(i) for i in range(width)]
 
 
 def _typed(values: list[object], schema: StructType) -> pd.DataFrame:
@@ -108,14 +128,13 @@ def read_workbooks(spark: SparkSession, path: str, schema: StructType, pattern:
         for pdf in batches:
             for file_path, content in zip(pdf["path"], pdf["content"]):
                 rows = sheet_rows(bytes(content))
-                if not rows:
-                    continue
-                header = [None if h is None else str(h).strip() for h in rows[0]]
+                header = [None if h is None else str(h).strip() for h in next(rows, [])]
                 index = {h: i for i, h in enumerate(header) if h}
-                values = [[r[index[n]] if n in index and index[n] < len(r) else None for n in names]
-                          for r in rows[1:] if any(v is not None for v in r)]
-                frame = _typed(values, schema)
-                frame.insert(0, "source_file", file_path)
-                yield frame
-
-    return files.mapInPandas(parse, out_schema).withColumn("source_file", F.col("source_file"))
+                filled = (r for r in rows if any(v is not None for v in r))
+                while batch := list(islice(filled, BATCH_ROWS)):
+                    values = [[r[index[n]] if n in index and index[n] < len(r) else None for n in names] for r in batch]
+                    frame = _typed(values, schema)
+                    frame.insert(0, "source_file", file_path)
+                    yield frame
+
+    return files.mapInPandas(parse, out_schema)

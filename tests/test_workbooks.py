@@ -1,3 +1,4 @@
+import tracemalloc
 import zipfile
 
 from pyspark.sql.types import StructType
@@ -24,18 +25,18 @@ _RELS = """<?xml version="1.0" encoding="UTF-8"?>
  Target="worksheets/data.xml"/></Relationships>"""
 
 
-def _write(path):
-    with zipfile.ZipFile(path, "w") as z:
+def _write(path, sheet=_SHEET):
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
         z.writestr("xl/workbook.xml", _WORKBOOK)
         z.writestr("xl/_rels/workbook.xml.rels", _RELS)
-        z.writestr("xl/worksheets/data.xml", _SHEET)
+        z.writestr("xl/worksheets/data.xml", sheet)
         z.writestr("xl/sharedStrings.xml", _STRINGS)
 
 
 def test_sheet_cells(tmp_path):
     p = tmp_path / "a.xlsx"
     _write(p)
-    rows = sheet_rows(p.read_bytes())
+    rows = list(sheet_rows(p.read_bytes()))
     assert rows == [["period", "value", "note"], [2001.0, 12.5, "first"], [2002.0, None, "gap"]]
 
 
@@ -47,3 +48,18 @@ def test_folder_to_typed_table(spark, tmp_path):
     got = sorted((r.period, r.value, r.missing) for r in df.collect())
     assert got == [(2001, 12.5, None), (2001, 12.5, None), (2002, None, None), (2002, None, None)]
     assert {r.source_file.rsplit("/", 1)[-1] for r in df.collect()} == {"a.xlsx", "b.xlsx"}
+
+
+def test_long_sheet_is_read_as_a_stream(spark, tmp_path):
+    head, rest = _SHEET.split('<row r="2">')
+    lines = "".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c><c r="B{i}"><v>{i / 2}</v></c></row>' for i in range(2, 25_002))
+    path = tmp_path / "long.xlsx"
+    _write(path, head + lines + "</sheetData></worksheet>")
+    df = read_workbooks(spark, str(tmp_path), StructType.fromDDL("period bigint, value double"))
+    assert df.selectExpr("count(*)", "sum(period)", "sum(value)").first()[:] == (25_000, sum(range(2, 25_002)), sum(range(2, 25_002)) / 2)
+    content = path.read_bytes()
+    tracemalloc.start()
+    assert sum(1 for _ in sheet_rows(content)) == 25_001
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 1 << 20  # the parsed sheet takes over 10 MB
