@@ -9,6 +9,8 @@ few hundred rows instead of millions.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from riskspark.functions.columns import cohort_month, month_index, months_on_book, round_half_up
 from riskspark.operators.sequences import sequence_scan
 from riskspark.plans.common import CURRENT_PAYMENTS_SQL, output_dir, write_table
+from riskspark.session import shuffle_partitions
 from riskspark.sources.tables import read_current_payments, read_table
 
 LATE_DAYS = 30
@@ -121,6 +124,42 @@ def vintage_report_approx(spark: SparkSession, source_dir: str, lg_entries: int
     return merged_vintage(write_table(sketches, f"{output_dir(spark, 'vintage_report_approx', target_dir)}/sketches"), lg_entries)
 
 
+#: The cuts of the loan book that ``vintage_segments`` reports.
+SEGMENTS = ("product", "branch", "term_months")
+
+
+def store_loan_months(spark: SparkSession, source_dir: str, target_dir: str, buckets: int | None = None) -> tuple[str, str]:
+    """Store the loan book and the late payments per loan and month as two tables of
+    the catalog, both bucketed by loan, and return their names.
+
+    Reports that read them join loans to payments without moving either.  Payments are
+    summed up before they are bucketed, so a loan with a large share of all payments
+    fills its bucket with a row per month and no more.
+    """
+    buckets = buckets or shuffle_partitions(spark)
+    run = uuid.uuid4().hex
+    tables = {"loan_book": read_table(spark, source_dir, "loan_accounts"), "loan_months": monthly_payments(read_current_payments(spark, source_dir))}
+    names = []
+    for name, rows in tables.items():
+        names.append(f"{name}_{run}")
+        # dealt out as the buckets are, so that each is one file
+        rows.repartition(buckets, "loan_id").write.bucketBy(buckets, "loan_id").sortBy("loan_id").option("path", f"{target_dir}/{name}_{run}").saveAsTable(names[-1])
+    return names[0], names[1]
+
+
+def vintage_segments(spark: SparkSession, source_dir: str, target_dir: str | None = None, segments: Sequence[str] = SEGMENTS) -> DataFrame:
+    """The vintage report of the whole book and of each of its ``segments``, from one join
+    of stored tables: (segment, value, cohort, age, loans, late, rate_pct).
+
+    A loan has one value of each segment, so the finest counts add up to all others.
+    The rows of the whole book have the segment 'all' and a null value."""
+    book, months = store_loan_months(spark, source_dir, output_dir(spark, "vintage_segments", target_dir))
+    finest = vintage_from_monthly(spark.table(book), spark.table(months), list(segments))
+    cuts = [F.struct(F.lit(name).alias("segment"), value.cast("string").alias("value")) for name, value in [("all", F.lit(None)), *[(s, F.col(s)) for s in segments]]]
+    counted = finest.select(F.inline(F.array(*cuts)), "cohort", "age", "loans", "late").groupBy("segment", "value", "cohort", "age")
+    return counted.agg(F.sum("loans").alias("loans"), F.sum("late").alias("late")).withColumn("rate_pct", _late_rate("loans"))
+
+
 VINTAGE_REPORT_SQL = f"""
 WITH cp AS ({CURRENT_PAYMENTS_SQL}),
 j AS (
@@ -151,6 +190,22 @@ SELECT product, cohort, age, count(DISTINCT loan_id) AS loans,
 FROM j GROUP BY product, cohort, age
 """
 
+VINTAGE_SEGMENTS_SQL = f"""
+WITH cp AS ({CURRENT_PAYMENTS_SQL}),
+s AS (
+    SELECT loan_id, opened_on, 'all' AS segment, CAST(NULL AS VARCHAR) AS value FROM loan_accounts
+    UNION ALL SELECT loan_id, opened_on, 'product', product FROM loan_accounts
+    UNION ALL SELECT loan_id, opened_on, 'branch', branch FROM loan_accounts
+    UNION ALL SELECT loan_id, opened_on, 'term_months', CAST(term_months AS VARCHAR) FROM loan_accounts),
+j AS (
+    SELECT s.*, strftime(s.opened_on, '%Y-%m') AS cohort, p.days_late,
+           CAST((year(p.paid_on) - year(s.opened_on)) * 12 + month(p.paid_on) - month(s.opened_on) AS INTEGER) AS age
+    FROM s LEFT JOIN cp p ON p.loan_id = s.loan_id)
+SELECT segment, value, cohort, age, count(DISTINCT loan_id) AS loans, count(*) FILTER (WHERE days_late > 30) AS late,
+       round(CAST(count(*) FILTER (WHERE days_late > 30) AS DOUBLE) * 100.0 / count(DISTINCT loan_id), 2) AS rate_pct
+FROM j GROUP BY segment, value, cohort, age
+"""
+
 
 # ----------------------------------------------------- payment history
 

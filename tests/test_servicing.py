@@ -10,6 +10,7 @@ from tests.oracle import assert_matches
 CASES = [
     (S.vintage_report, S.VINTAGE_REPORT_SQL),
     (S.vintage_by_product, S.VINTAGE_BY_PRODUCT_SQL),
+    (S.vintage_segments, S.VINTAGE_SEGMENTS_SQL),
     (S.worst_recent_delay, S.WORST_RECENT_DELAY_SQL),
     (S.payment_history_peers, S.PAYMENT_HISTORY_PEERS_SQL),
     (S.payment_delinquency_status, S.PAYMENT_DELINQUENCY_STATUS_SQL),
@@ -47,3 +48,15 @@ def test_history_goes_through_a_loans_payments_in_order(spark, book):
 def test_recent_status_of_payments_on_large_loans(spark, book):
     found = [(r.payment_id, r.status) for r in S.recent_payment_status(spark, book).collect()]
     assert found[0] == (12, "critical") and sorted(found) == [(11, "current"), (12, "critical"), (13, "early"), (14, "critical"), (15, "critical")]
+
+
+def test_stored_loan_months_are_joined_where_they_lie(spark, book, tmp_path, capsys):
+    loans, months = map(spark.table, S.store_loan_months(spark, book, str(tmp_path), buckets=4))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        loans.join(months, "loan_id", "left").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
