@@ -18,7 +18,6 @@ fill a corpus do not pile up in one task.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -101,6 +100,33 @@ def _shared_prefix(a: bytes, b: bytes) -> int:
     return n - (x.bit_length() + 7) // 8
 
 
+def earlier_neighbours(ids: list[int]) -> tuple[list[int], list[int]]:
+    """For each place in a list, the nearest places before and after it with a smaller
+    id (-1 and the length of the list where there is none).
+
+    The places form a chain from which those with the largest id are taken out first,
+    so that each is left between its neighbours with smaller ids."""
+    n = len(ids)
+    if n == 2:  # most lists are pairs
+        return [-1, 0 if ids[0] < ids[1] else -1], [1 if ids[1] < ids[0] else 2, 2]
+    before, after = [*range(-1, n)], [*range(1, n + 1), n]  # the last entries take what is written beyond the ends
+    order, at = sorted(range(n), key=ids.__getitem__, reverse=True), 0
+    while at < n:
+        own = ids[order[at]]
+        end = at
+        while end < n and ids[order[end]] == own:
+            k = order[end]
+            after[before[k]], before[after[k]] = after[k], before[k]
+            end += 1
+        for k in reversed(order[at:end]):  # a neighbour with the same id was taken out later and knows its own
+            if before[k] >= 0 and ids[before[k]] == own:
+                before[k] = before[before[k]]
+            if after[k] < n and ids[after[k]] == own:
+                after[k] = after[after[k]]
+        at = end
+    return before[:n], after[:n]
+
+
 def earlier_strings(rights: list[bytes], lefts: list[bytes], ids: list[int], length: int) -> list[int]:
     """For suffixes at one gram or several: which of the strings around it occur
     in a row with a smaller id.  ``rights`` begin with the gram; ``lefts`` are the
@@ -113,24 +139,12 @@ def earlier_strings(rights: list[bytes], lefts: list[bytes], ids: list[int], len
     for first, end, shared, around in interval_tree(common, gram_size(length)):
         # strings that need more to the right than the surrounding interval shares, and no more than this one does
         low, high = max(0, length - shared), length - around if around else length
-        own = sorted(order[first:end], key=ids.__getitem__)
-        seen: list[bytes] = []
-        waiting: list[bytes] = []
-        for k, i in enumerate(own):
-            if k and ids[own[k - 1]] != ids[i]:
-                for left in waiting:
-                    at = bisect_left(seen, left)
-                    if at == len(seen) or seen[at] != left:
-                        seen.insert(at, left)
-                waiting = []
-            left = lefts[i]
-            waiting.append(left)
-            if seen:
-                # the longest agreement to the left is with a neighbour in order
-                at = bisect_left(seen, left)
-                far = max(_shared_prefix(left, x) for x in seen[max(at - 1, 0) : at + 1])
-                if far >= low:
-                    answers[i] |= (1 << min(far + 1, high)) - (1 << low) if min(far + 1, high) > low else 0
+        own = sorted(order[first:end], key=lefts.__getitem__)
+        # the longest agreement to the left is with a neighbour in order
+        for i, *near in zip(own, *earlier_neighbours([ids[i] for i in own]), strict=True):
+            far = max((_shared_prefix(lefts[i], lefts[own[k]]) for k in near if 0 <= k < len(own)), default=-1)
+            if low <= far and min(far + 1, high) > low:
+                answers[i] |= (1 << min(far + 1, high)) - (1 << low)
     return answers
 
 

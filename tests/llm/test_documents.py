@@ -43,6 +43,15 @@ def keeps_columns(df, docs):
     return df.dtypes == docs.dtypes and {tuple(r)[2:] for r in df.collect()} == {(1, "a", "b", "c", "d", "e", "f", 2.0)}
 
 
+def test_neighbours_with_smaller_ids():
+    rng = np.random.default_rng(1)
+    for n in (0, 1, 2, 2, 2, 3, 3, 3, *rng.integers(4, 40, 200).tolist()):
+        ids = rng.integers(0, max(1, n // 2) + 1, n).tolist()
+        before, after = repeats.earlier_neighbours(ids)
+        assert before == [max((j for j in range(k) if ids[j] < ids[k]), default=-1) for k in range(n)]
+        assert after == [min((j for j in range(k + 1, n) if ids[j] < ids[k]), default=n) for k in range(n)]
+
+
 def test_repeated_passages_are_those_of_smaller_ids(docs, rows):
     rank = lambda i: repeats.LAST_ID if i is None else i
     first = {}
