@@ -339,7 +339,7 @@ def behavioural_features(spark: SparkSession, source_dir: str, as_of: str = "202
     as_of_d = _dt.date.fromisoformat(as_of)
     loans = read_table(spark, source_dir, "loan_accounts").filter(F.col("opened_on") <= F.lit(as_of_d))
     payments = read_current_payments(spark, source_dir).filter(F.col("paid_on") <= F.lit(as_of_d))
-    seq = payment_sequences(payments, lags=2)
+    seq = payment_sequences(payments.select("loan_id", "payment_id", "paid_on", "days_late"), lags=2)
     last = F.max_by(
         F.struct(
             F.greatest("days_late", "seq_lag_1", "seq_lag_2").alias("worst3"),

@@ -37,3 +37,19 @@ def test_hot_keys_over_many_partitions_match_a_plain_window(spark, parts):
     a = sorted(tuple(r) for r in got.select(*cols).collect())
     b = sorted(tuple(r) for r in want.select(*cols).collect())
     assert a == b
+
+
+def test_rows_are_not_sorted_again_to_meet_earlier_partitions(spark):
+    rows = [(k if k < 3 else None, dt.date(2025, 1, 1), 100 * k + i, i) for k in range(4) for i in range(40)]
+    df = spark.createDataFrame(rows, "loan_id long, paid_on date, payment_id long, days_late long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = sequence_scan(df, "loan_id", "paid_on", "payment_id", "days_late", lags=2, parts=7)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert next(line for line in plan.splitlines() if "Join" in line).strip(" :+-*").startswith("BroadcastHashJoin")
+        for r in got.collect():
+            i = r.days_late
+            assert (r.seq_pos, r.seq_running_max, r.seq_lag_1, r.seq_lag_2) == (i + 1, i, i - 1 if i else None, i - 2 if i > 1 else None)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
