@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskspark.operators.ranking import PART, in_order, join_groups
+from riskspark.operators.ranking import PART, in_order, join_groups, parts_of
 
 
 def sequence_scan(df: DataFrame, key: str, date_col: str, tie_col: str, value: str,
@@ -28,8 +28,10 @@ def sequence_scan(df: DataFrame, key: str, date_col: str, tie_col: str, value: s
       there is no such row).
 
     ``tie_col`` must make the order unique within a key.  ``parts`` is the number
-    of partitions to keep in order, by default the session's.
+    of partitions to keep in order, by default as many as the rows need; ``df`` is
+    then counted, so it should be a stored table.
     """
+    parts = parts or parts_of(df)
     ordered = in_order(df, [key], [date_col, tie_col], parts)
     order = [F.col(date_col), F.col(tie_col)]
     w = Window.partitionBy(key, PART).orderBy(*order)
@@ -39,10 +41,10 @@ def sequence_scan(df: DataFrame, key: str, date_col: str, tie_col: str, value: s
     }
     for i in range(1, lags + 1):
         cols[f"_lag{i}"] = F.lag(value, i).over(w)
-    scanned = ordered.withColumns(cols)
+    scanned = ordered.repartition(parts, key, PART).withColumns(cols)
 
     lag_cols = {}
-    divided = join_groups(ordered.select(key, PART, date_col, tie_col, value), F.broadcast(_divided_keys(ordered, key)), [key], "left_semi")
+    divided = join_groups(ordered.select(key, PART, date_col, tie_col, value), F.broadcast(_divided_keys(ordered, key)), [key], "left_semi").repartition(parts, key, PART)
     newest = Window.partitionBy(key, PART).orderBy(F.desc(date_col), F.desc(tie_col))
     tails = divided.withColumn("_back", F.row_number().over(newest)).where(F.col("_back") <= lags).groupBy(key, PART).agg(
         F.sort_array(F.collect_list(F.struct((-F.col("_back")).alias("rn"), F.col(value).alias("v")))).alias("_tail"))

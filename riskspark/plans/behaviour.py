@@ -14,7 +14,7 @@ from riskspark.operators.metrics import discrimination
 from riskspark.operators.ranking import written
 from riskspark.operators.treeshap import attributions_wide, contributions_array, load_trees
 from riskspark.plans.common import output_dir, write_table
-from riskspark.plans.servicing import LATE_DAYS, payment_sequences
+from riskspark.plans.servicing import LATE_DAYS, payment_sequences, stored_delays
 from riskspark.sources.tables import read_current_payments, read_table
 
 DEFAULT_DAYS = 90
@@ -55,7 +55,7 @@ def behavioural_pd_model(spark: SparkSession, source_dir: str, train_on: str = "
     out = output_dir(spark, "behavioural_pd_model", target_dir)
     learn, score = _dt.date.fromisoformat(train_on), _dt.date.fromisoformat(score_on)
     loans = read_table(spark, source_dir, "loan_accounts").select("loan_id", "opened_on", "principal", "term_months")
-    payments = read_current_payments(spark, source_dir).select("loan_id", "payment_id", "paid_on", "days_late")
+    payments = stored_delays(spark, source_dir)
     # A payment's place among the earlier ones is the same at both dates, so one scan serves both.
     sequences = payment_sequences(payments.where(F.col("paid_on") <= F.lit(score)), lags=2)
     train = write_table(_with_target(_features(loans, sequences, learn), payments, learn), f"{out}/train")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskspark.functions.columns import cohort_month, month_index, months_on_book, round_half_up
+from riskspark.operators.ranking import written
 from riskspark.operators.sequences import sequence_scan
 from riskspark.plans.common import CURRENT_PAYMENTS_SQL, output_dir, write_table
 from riskspark.session import shuffle_partitions
@@ -209,6 +210,11 @@ FROM j GROUP BY segment, value, cohort, age
 
 # ----------------------------------------------------- payment history
 
+def stored_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loan, date and delay of each current payment, found once and stored."""
+    return written(read_current_payments(spark, source_dir).select("loan_id", "payment_id", "paid_on", "days_late"), "payments")
+
+
 def payment_sequences(payments: DataFrame, lags: int = 2) -> DataFrame:
     """Payments of each loan in (paid_on, payment_id) order with position,
     running worst delay and the delays of the previous ``lags`` payments."""
@@ -229,7 +235,7 @@ def _mean_non_null(*cols):
 def payment_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Worst delay so far, mean delay of this and the previous payment (1
     decimal) and the payment number, for every current payment."""
-    seq = payment_sequences(read_current_payments(spark, source_dir), lags=1)
+    seq = payment_sequences(stored_delays(spark, source_dir), lags=1)
     return seq.select(
         "loan_id",
         "payment_id",
@@ -243,7 +249,7 @@ def payment_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def worst_recent_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Worst delay over this payment and the two before it, per loan."""
-    seq = payment_sequences(read_current_payments(spark, source_dir), lags=2)
+    seq = payment_sequences(stored_delays(spark, source_dir), lags=2)
     return seq.select(
         "loan_id",
         "payment_id",
@@ -338,8 +344,8 @@ def behavioural_features(spark: SparkSession, source_dir: str, as_of: str = "202
     """Delay features per loan as of a snapshot date, for a behavioural score."""
     as_of_d = _dt.date.fromisoformat(as_of)
     loans = read_table(spark, source_dir, "loan_accounts").filter(F.col("opened_on") <= F.lit(as_of_d))
-    payments = read_current_payments(spark, source_dir).filter(F.col("paid_on") <= F.lit(as_of_d))
-    seq = payment_sequences(payments.select("loan_id", "payment_id", "paid_on", "days_late"), lags=2)
+    payments = stored_delays(spark, source_dir).filter(F.col("paid_on") <= F.lit(as_of_d))
+    seq = payment_sequences(payments, lags=2)
     last = F.max_by(
         F.struct(
             F.greatest("days_late", "seq_lag_1", "seq_lag_2").alias("worst3"),

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from riskspark.operators import ranking
 from riskspark.operators.sequences import sequence_scan
 
 
@@ -53,3 +54,11 @@ def test_rows_are_not_sorted_again_to_meet_earlier_partitions(spark):
             assert (r.seq_pos, r.seq_running_max, r.seq_lag_1, r.seq_lag_2) == (i + 1, i, i - 1 if i else None, i - 2 if i > 1 else None)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_tasks_of_a_scan_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "TASK_ROWS", 1000)
+    df = spark.range(20_000).selectExpr("id % 10 AS loan_id", "date'2025-01-01' AS paid_on", "id AS payment_id", "id % 7 AS days_late")
+    got = sequence_scan(df, "loan_id", "paid_on", "payment_id", "days_late")
+    sizes = got.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 20_000 and max(r["count"] for r in sizes) <= 8000
